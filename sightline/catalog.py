@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import places, rankings
+from sightline.plans import flow, forecast, places, rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,22 @@ JOBS: dict[str, Job] = {
     "ranking_bundle": rankings.ranking_bundle,
     "overview_document": rankings.overview_document,
     "geo_preview_table": rankings.geo_preview_table,
+    "flow_clean": flow.flow_clean,
+    "flow_features": flow.flow_features,
+    "flow_time_split": flow.flow_time_split,
+    "weather_day_summary": flow.weather_day_summary,
+    "holiday_summary": flow.holiday_summary,
+    "city_flow_impact_top30": flow.city_flow_impact_top30,
+    "overall_impact": flow.overall_impact,
+    "city_weekday_weather": flow.city_weekday_weather,
+    "series_profile": flow.series_profile,
+    "flow_level_thresholds_approx": flow.flow_level_thresholds_approx,
+    "city_clusters": flow.city_clusters,
+    "future_forecast_7d": forecast.future_forecast_7d,
+    "city_forecast": forecast.city_forecast,
+    "weekday_profile": forecast.weekday_profile,
+    "refine_city_forecast": forecast.refine_city_forecast,
+    "peak_city_series": forecast.peak_city_series,
+    "city_day_flow_class": forecast.city_day_flow_class,
+    "forecast_kpis": forecast.forecast_kpis,
 }
