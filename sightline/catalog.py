@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import flow, forecast, places, rankings
+from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -60,4 +60,27 @@ JOBS: dict[str, Job] = {
     "peak_city_series": forecast.peak_city_series,
     "city_day_flow_class": forecast.city_day_flow_class,
     "forecast_kpis": forecast.forecast_kpis,
+    "flow_model_tuning": flow_model.flow_model_tuning,
+    "flow_test_predictions": flow_model.flow_test_predictions,
+    "feature_importance": flow_model.feature_importance,
+    "interaction_matrix": ratings.interaction_matrix,
+    "interaction_counts": ratings.interaction_counts,
+    "training_signature": ratings.training_signature,
+    "als_recommend_job": ratings.als_recommend_job,
+    "als_live_recs": ratings.als_live_recs,
+    "tourist_cities": visitors.tourist_cities,
+    "age_groups": visitors.age_groups,
+    "role_split": visitors.role_split,
+    "preference_portrait": visitors.preference_portrait,
+    "comment_cities": visitors.comment_cities,
+    "comment_totals": visitors.comment_totals,
+    "commenters_per_city_approx": visitors.commenters_per_city_approx,
+    "user_activity": visitors.user_activity,
+    "comment_thread": visitors.comment_thread,
+    "segment_portrait": visitors.segment_portrait,
+    "word_cloud": visitors.word_cloud,
+    "plans_with_item_count": trips.plans_with_item_count,
+    "plan_items_sorted": trips.plan_items_sorted,
+    "plan_guide_match": trips.plan_guide_match,
+    "budget_profile": trips.budget_profile,
 }
