@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightline.streaming import folds
 from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,4 +84,9 @@ JOBS: dict[str, Job] = {
     "plan_items_sorted": trips.plan_items_sorted,
     "plan_guide_match": trips.plan_guide_match,
     "budget_profile": trips.budget_profile,
+    "comment_profile_stream": folds.comment_profile_stream,
+    "favorite_dedup_stream": folds.favorite_dedup_stream,
+    "rating_upsert_stream": folds.rating_upsert_stream,
+    "comment_daily_stream": folds.comment_daily_stream,
+    "flow_city_daily_stream": folds.flow_city_daily_stream,
 }
