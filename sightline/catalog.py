@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
-from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, trips, visitors
+from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, search, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,4 +89,8 @@ JOBS: dict[str, Job] = {
     "rating_upsert_stream": folds.rating_upsert_stream,
     "comment_daily_stream": folds.comment_daily_stream,
     "flow_city_daily_stream": folds.flow_city_daily_stream,
+    "geo_nearest8": search.geo_nearest8,
+    "tag_similar8": search.tag_similar8,
+    "place_keyword_search": search.place_keyword_search,
+    "faceted_search": search.faceted_search,
 }
