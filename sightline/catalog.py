@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
-from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, search, trips, visitors
+from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, search, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -93,4 +93,8 @@ JOBS: dict[str, Job] = {
     "tag_similar8": search.tag_similar8,
     "place_keyword_search": search.place_keyword_search,
     "faceted_search": search.faceted_search,
+    "hybrid_recommend": recommend.hybrid_recommend,
+    "recommendation_batch": recommend.recommendation_batch,
+    "single_algorithm_recommend": recommend.single_algorithm_recommend,
+    "als_blend_recommend": recommend.als_blend_recommend,
 }
