@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
-from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, search, trips, visitors
+from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, search, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,4 +97,10 @@ JOBS: dict[str, Job] = {
     "recommendation_batch": recommend.recommendation_batch,
     "single_algorithm_recommend": recommend.single_algorithm_recommend,
     "als_blend_recommend": recommend.als_blend_recommend,
+    "theme_places": search.theme_places,
+    "source_row_audit": refresh.source_row_audit,
+    "place_validation": refresh.place_validation,
+    "poi_result_tables": refresh.poi_result_tables,
+    "result_load_typed": refresh.result_load_typed,
+    "flow_forecast_job": flow_model.flow_forecast_job,
 }

@@ -142,3 +142,45 @@ def importance_table(spark: SparkSession, run: FlowModelRun) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance of each of the 13 features in the chosen flow model, sorted."""
     return importance_table(spark, run_flow_models(add_features(flow_series(spark, root))))
+
+
+def flow_forecast_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole visitor-flow job; returns the row count of every table it wrote.
+
+    Cleans the feed (with quarantine), builds and stores the features, tunes
+    and selects the tree model, forecasts seven days per place and city, and
+    writes the impact, cluster and report tables.
+    """
+    from sightline.plans import flow as fl
+    from sightline.plans import forecast as fc
+    from sightline.sources.sinks import row_counts, write_named
+
+    clean = fl.flow_clean(spark, root, out_dir)
+    features = write_named(spark, add_features(clean), "flow_features", out_dir)
+    run = run_flow_models(features)
+    out = {
+        "flow_clean": clean, "flow_features": features,
+        "flow_model_tuning": tuning_table(spark, run),
+        "flow_test_predictions": test_predictions_of(run),
+        "feature_importance": importance_table(spark, run),
+    }
+    place = write_named(spark, fc.future_forecast_of(clean), "future_forecast_7d", out_dir)
+    city = fc.city_forecast_of(place)
+    out.update({
+        "future_forecast_7d": place, "city_forecast": city,
+        "refine_city_forecast": fc.refine_city_forecast_of(city, fc.weekday_profile_of(clean)),
+        "weather_day_summary": fl.weather_day_summary_of(clean),
+        "holiday_summary": fl.holiday_summary_of(clean),
+        "city_flow_impact_top30": fl.city_flow_impact_top30_of(clean),
+        "overall_impact": fl.overall_impact_of(clean),
+        "city_clusters": fl.city_clusters_of(clean),
+        "series_profile": fl.series_profile_of(clean),
+    })
+    report = out["flow_model_tuning"].where("chosen").select(
+        F.to_json(F.struct("model", "params", "rmse", "mae", "mape", "r2", "row_count"))
+        .alias("best_model"))
+    out["training_report"] = report.crossJoin(out["series_profile"].select(
+        F.to_json(F.struct("*")).alias("series")))
+    written = {name: (df if name in ("flow_clean", "flow_features", "future_forecast_7d")
+                      else write_named(spark, df, name, out_dir)) for name, df in out.items()}
+    return row_counts(spark, written)
