@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
-from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, search, trips, visitors
+from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, routes, search, trips, visitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -103,4 +103,6 @@ JOBS: dict[str, Job] = {
     "poi_result_tables": refresh.poi_result_tables,
     "result_load_typed": refresh.result_load_typed,
     "flow_forecast_job": flow_model.flow_forecast_job,
+    "route_planning": routes.route_planning,
+    "plan_flatten": routes.plan_flatten,
 }
