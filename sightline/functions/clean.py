@@ -81,3 +81,8 @@ def half_up(c: str | Column, digits: int) -> Column:
     the decimal 4.025 it stands for.
     """
     return F.round(col_(c).cast("decimal(38,10)"), digits).cast("double")
+
+
+def half_even(c: str | Column, digits: int) -> Column:
+    """Round half to even, as a double, after the same DECIMAL(38,10) step as ``half_up``."""
+    return F.bround(col_(c).cast("decimal(38,10)"), digits).cast("double")

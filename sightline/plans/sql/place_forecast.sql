@@ -15,11 +15,11 @@ f AS (
     FROM days LEFT JOIN city_weekday_weather wx
       ON wx.city_name = days.city_name AND wx.weekday = isodow(fd) - 1)
 SELECT poi_id, poi_name, city_name, fd AS forecast_date, wd AS weekday, hol AS is_holiday,
-       round_even(t, 1) AS temperature, round_even(p, 1) AS precipitation,
-       CAST(round_even(greatest(0, flow
+       round_even(t::DECIMAL(38, 10), 1)::DOUBLE AS temperature, round_even(p::DECIMAL(38, 10), 1)::DOUBLE AS precipitation,
+       CAST(round_even(CAST(greatest(0, flow
             * CASE WHEN hol = 1 THEN 1.35 ELSE 1 END
             * CASE WHEN wd IN (5, 6) THEN 1.18 ELSE 1 END
             * CASE WHEN p >= 15 THEN 0.72 WHEN p >= 5 THEN 0.84 WHEN p > 0 THEN 0.94 ELSE 1.08 END
-            * CASE WHEN t < 0 OR t > 35 THEN 0.92 WHEN t >= 12 AND t <= 28 THEN 1.05 ELSE 1 END), 0)
+            * CASE WHEN t < 0 OR t > 35 THEN 0.92 WHEN t >= 12 AND t <= 28 THEN 1.05 ELSE 1 END) AS DECIMAL(38, 10)), 0)
             AS BIGINT) AS forecast_flow
 FROM f
