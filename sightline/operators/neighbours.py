@@ -59,7 +59,9 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
     targets = pts.select(group, F.col(key).alias("t_key"), F.col("lat").alias("t_lat"),
                          F.col("lon").alias("t_lon"), F.col("_cx").alias("t_cx"),
                          F.col("_cy").alias("t_cy"))
-    rank_w = Window.partitionBy("s_key").orderBy(F.asc("distance_km"), F.asc("t_key"))
+    # Distances are compared at 1e-9 km so that points at the same true
+    # distance (symmetric positions) tie and fall to the target key.
+    rank_w = Window.partitionBy("s_key").orderBy(F.round("distance_km", 9).asc(), F.asc("t_key"))
     pending = pts.select(group, F.col(key).alias("s_key"), F.col("lat").alias("s_lat"),
                          F.col("lon").alias("s_lon"), "_cx", "_cy", "_cs", "_lat0", "_lon0",
                          "_absmax", "_ncx", "_ncy")

@@ -9,6 +9,6 @@ d AS (
                + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)), 1)) AS distance_km
     FROM p a JOIN p b ON a.city_name = b.city_name AND a.poi_id <> b.poi_id)
 SELECT source_poi_id, nn_rank::INTEGER AS nn_rank, target_poi_id, distance_km FROM (
-    SELECT *, row_number() OVER (PARTITION BY source_poi_id ORDER BY distance_km, target_poi_id) AS nn_rank
+    SELECT *, row_number() OVER (PARTITION BY source_poi_id ORDER BY round(distance_km, 9), target_poi_id) AS nn_rank
     FROM d)
 WHERE nn_rank <= 8
