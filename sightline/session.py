@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "sightline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Session with adaptive execution on and the web UI off.
 
     On a cluster, leave ``master`` and ``shuffle_partitions`` unset: the
@@ -29,6 +30,8 @@ def build_session(app_name: str = "sightline", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -41,20 +44,24 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh temporary folder,
     since there every task runs on the same machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if sc in _LOCAL_DIRS:
+        return _LOCAL_DIRS[sc]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="sightline-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(path, "rdd"))
+    _LOCAL_DIRS[sc] = path
     return path
 
 
+_LOCAL_DIRS: dict = {}
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Target folder of a written table: ``out_dir/name`` or under the shared folder."""
     base = out_dir.rstrip("/") if out_dir else shared_dir(spark) + "/tables"

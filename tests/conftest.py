@@ -23,11 +23,8 @@ def data_root(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("sightline-tests", master="local[4]", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="sightline-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path + "/rdd")
+    s = build_session("sightline-tests", master="local[4]", shuffle_partitions=4,
+                      checkpoint_dir=tempfile.mkdtemp(prefix="sightline-tests-"))
     yield s
     s.stop()
 
