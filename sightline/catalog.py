@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
-from sightline.plans import flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, routes, search, trips, visitors
+from sightline.plans import (
+    flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, rollups, routes,
+    search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -105,4 +107,15 @@ JOBS: dict[str, Job] = {
     "flow_forecast_job": flow_model.flow_forecast_job,
     "route_planning": routes.route_planning,
     "plan_flatten": routes.plan_flatten,
+    "city_rollup": rollups.city_rollup,
+    "province_rollup": rollups.province_rollup,
+    "tag_rollup": rollups.tag_rollup,
+    "competition_score": rollups.competition_score,
+    "heatmap_points": rollups.heatmap_points,
+    "kpi_strip": rollups.kpi_strip,
+    "price_hist4": rollups.price_hist4,
+    "filter_summary": rollups.filter_summary,
+    "cluster_summary": rollups.cluster_summary,
+    "admin_comments": rollups.admin_comments,
+    "user_recent_comments": rollups.user_recent_comments,
 }

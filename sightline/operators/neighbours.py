@@ -46,13 +46,15 @@ def _covered_km(lat: Column, lon: Column, cx: Column, cy: Column, r: int) -> Col
 
 
 def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
-                     per_cell: int = 8) -> DataFrame:
+                     per_cell: int | None = None) -> DataFrame:
     """(source, rank, target, distance_km): the k nearest other points of each group.
 
     ``points`` has columns ``group``, ``key``, ``lat``, ``lon`` with valid
     coordinates. Order: distance ascending, then target key ascending.
     """
-    grid = _grid(points, group, per_cell)
+    # About k points per cell: the 3x3 block around a source then usually
+    # holds its k nearest with room to prove it.
+    grid = _grid(points, group, per_cell or max(8, k))
     pts = points.join(grid, group).withColumn(
         "_cx", F.floor((F.col("lon") - F.col("_lon0")) / F.col("_cs")).cast("int")).withColumn(
         "_cy", F.floor((F.col("lat") - F.col("_lat0")) / F.col("_cs")).cast("int")).persist()

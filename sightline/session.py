@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "sightline", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Session with adaptive execution on and the web UI off.
 
     On a cluster, leave ``master`` and ``shuffle_partitions`` unset: the
@@ -32,6 +33,9 @@ def build_session(app_name: str = "sightline", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        # Only effective when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

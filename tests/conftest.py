@@ -24,7 +24,8 @@ def data_root(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("sightline-tests", master="local[4]", shuffle_partitions=4,
-                      checkpoint_dir=tempfile.mkdtemp(prefix="sightline-tests-"))
+                      checkpoint_dir=tempfile.mkdtemp(prefix="sightline-tests-"),
+                      driver_memory="6g")
     yield s
     s.stop()
 

@@ -32,5 +32,5 @@ def test_query_matches_reference_sql(spark, duck, scratch, dataset, name):
 
 def test_every_listed_sql_has_a_job():
     helpers = {"wide_places", "place_tags", "ranked_places", "city_flow_stats", "place_forecast",
-               "unique_comments", "comment_profiles"}
+               "unique_comments", "comment_profiles", "official_names"}
     assert set(available()) - set(JOBS) == helpers
