@@ -4,7 +4,7 @@ The feature table is persisted once and reused by every fit. Two candidate
 parameter sets per model family are fitted on the inner training dates and
 scored on the validation dates; the better one is refitted on all training
 dates and scored on the test dates, and the family with the lower test RMSE
-is kept. Only the two split dates and the few metric rows reach the driver.
+is kept. Only the two split dates and the few metric rows reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -2,10 +2,10 @@
 
 The wide table has one row per place: the catalogue row chosen among
 duplicates, its province, its latest review snapshot and its cleaned tag
-list. Its three inputs are each reduced to one row per ``poi_id`` by a hash
-aggregate (partial aggregation on the map side, so a place repeated many
-times ships one row per task), and the three results are joined on the same
-key; the fixed-size city dimension is broadcast.
+list. Its three inputs are each reduced to one row per ``poi_id`` by an
+aggregate with a partial step on the map side (a place repeated many times
+ships one row per task), and the three results are joined on that key; the
+fixed-size city dimension is broadcast.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def poi_wide_table(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Build, audit and write the wide place table; return the written table.
 
     Prints the row count of each source and of the table read back, the
-    checks a refresh run is judged by.
+    checks that show a refresh ran completely.
     """
     sources = {n: read_table(spark, root, n) for n in PLACE_SOURCES}
     audit = {r.table_name: r.row_count for r in row_counts(spark, sources).collect()}
