@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
 from sightline.plans import (
-    flow, flow_model, forecast, places, rankings, ratings, recommend, refresh, rollups, routes,
-    search, trips, visitors)
+    flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh, rollups,
+    routes, search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -118,4 +118,10 @@ JOBS: dict[str, Job] = {
     "cluster_summary": rollups.cluster_summary,
     "admin_comments": rollups.admin_comments,
     "user_recent_comments": rollups.user_recent_comments,
+    "listing_by_mode": listing.listing_by_mode,
+    "unique_picks": listing.unique_picks,
+    "scatter_top80": listing.scatter_top80,
+    "forecast_peaks": listing.forecast_peaks,
+    "city_outlook": listing.city_outlook,
+    "location_options": listing.location_options,
 }

@@ -103,3 +103,24 @@ def test_budget_tiers(spark):
         *budget_columns(F.col("budget"), F.col("days"))).first()
     assert low["budget_level"] == "low"
     assert low["hotel_estimate"] == 400 * 0.72 * 0.42 and low["breakfast_estimate"] == 25.344
+
+
+def test_price_texts_and_parsing(spark):
+    from sightline.functions.text import parse_price_range, price_band_text, price_text
+    assert one_col(spark, [0.0, None, 68.4, 68.5], price_text, "double") == ["免费", "免费", "¥68", "¥69"]
+    assert one_col(spark, [100.0], lambda c: price_band_text(c, 0.2, suffix="/晚"), "double") == ["¥80-120/晚"]
+    got = one_col(spark, ["¥80-120/晚", "约 45 元", "免费", None], parse_price_range)
+    assert [tuple(r) if r else None for r in got][:3] == [(80.0, 100.0, 120.0), (45.0, 45.0, 45.0),
+                                                          (None, None, None)]
+
+
+def test_gcj02_to_bd09_matches_formula(spark):
+    import math
+    from sightline.functions.text import gcj02_to_bd09
+    df = spark.createDataFrame([(116.404, 39.915)], "lng double, lat double")
+    r = df.select(gcj02_to_bd09("lng", "lat").alias("p")).first()["p"]
+    x, y = 116.404, 39.915
+    z = math.sqrt(x * x + y * y) + 0.00002 * math.sin(y * math.pi * 3000.0 / 180.0)
+    t = math.atan2(y, x) + 0.000003 * math.cos(x * math.pi * 3000.0 / 180.0)
+    assert abs(r["lng"] - (z * math.cos(t) + 0.0065)) < 1e-9
+    assert abs(r["lat"] - (z * math.sin(t) + 0.006)) < 1e-9
