@@ -23,12 +23,20 @@ COVER_MARGIN = 0.98
 
 
 def _grid(points: DataFrame, group: str, per_cell: int) -> DataFrame:
-    g = points.groupBy(group).agg(
+    """Per group: origin, cell size and cell counts of its grid.
+
+    The cell size comes from the central 96% of the group's distinct
+    coordinates, so a few far-off points do not blow up the cells.
+    """
+    spots = points.select(group, "lat", "lon").distinct()
+    g = spots.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("lat").alias("_lat0"), F.max("lat").alias("_lat1"),
         F.min("lon").alias("_lon0"), F.max("lon").alias("_lon1"),
-        F.max(F.abs("lat")).alias("_absmax"))
-    area = F.greatest((F.col("_lat1") - F.col("_lat0")) * (F.col("_lon1") - F.col("_lon0")),
-                      F.lit(1e-8))
+        F.max(F.abs("lat")).alias("_absmax"),
+        F.percentile_approx("lat", [0.02, 0.98], 1000).alias("_qlat"),
+        F.percentile_approx("lon", [0.02, 0.98], 1000).alias("_qlon"))
+    area = F.greatest((F.col("_qlat")[1] - F.col("_qlat")[0])
+                      * (F.col("_qlon")[1] - F.col("_qlon")[0]), F.lit(1e-8))
     cs = F.greatest(F.sqrt(area * per_cell / F.col("_n")), F.lit(1e-4))
     g = g.withColumn("_cs", cs)
     return (g.withColumn("_ncx", F.floor((F.col("_lon1") - F.col("_lon0")) / F.col("_cs")) + 1)
@@ -51,6 +59,8 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
 
     ``points`` has columns ``group``, ``key``, ``lat``, ``lon`` with valid
     coordinates. Order: distance ascending, then target key ascending.
+    A source settled at ring r has at least k candidates within a distance
+    that nothing outside its searched square can beat.
     """
     # About k points per cell: the 3x3 block around a source then usually
     # holds its k nearest with room to prove it.
@@ -58,9 +68,15 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
     pts = points.join(grid, group).withColumn(
         "_cx", F.floor((F.col("lon") - F.col("_lon0")) / F.col("_cs")).cast("int")).withColumn(
         "_cy", F.floor((F.col("lat") - F.col("_lat0")) / F.col("_cs")).cast("int")).persist()
-    targets = pts.select(group, F.col(key).alias("t_key"), F.col("lat").alias("t_lat"),
-                         F.col("lon").alias("t_lon"), F.col("_cx").alias("t_cx"),
-                         F.col("_cy").alias("t_cy"))
+    # Points at the same coordinates tie on distance to everyone, so only
+    # the k+1 smallest keys of each coordinate can ever be chosen (k after
+    # dropping the source itself): many places sharing one spot stay cheap.
+    spot_rank = Window.partitionBy(group, "lat", "lon").orderBy(F.asc(key))
+    targets = (pts.withColumn("_spot", F.row_number().over(spot_rank))
+               .where(F.col("_spot") <= k + 1)
+               .select(group, F.col(key).alias("t_key"), F.col("lat").alias("t_lat"),
+                       F.col("lon").alias("t_lon"), F.col("_cx").alias("t_cx"),
+                       F.col("_cy").alias("t_cy")))
     # Distances are compared at 1e-9 km so that points at the same true
     # distance (symmetric positions) tie and fall to the target key.
     rank_w = Window.partitionBy("s_key").orderBy(F.round("distance_km", 9).asc(), F.asc("t_key"))

@@ -60,6 +60,8 @@ def test_nearest_in_group_matches_brute_force(spark):
         pts.append(("hot", i, round(lat, 3), round(lon, 3)))
     pts += [("small", 1000 + i, 40.0 + rnd.random(), 116.0 + rnd.random()) for i in range(12)]
     pts += [("alone", 2000, 25.0, 110.0)]
+    pts += [("hot", 3000 + i, 30.2, 120.2) for i in range(40)]  # many places on one spot
+    pts += [("hot", 4000, 35.0, 125.0)]  # a far-off outlier
     df = spark.createDataFrame(pts, "g string, id long, lat double, lon double")
     got = {}
     for r in nearest_in_group(df, "g", "id", 8).collect():
