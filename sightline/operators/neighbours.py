@@ -76,7 +76,7 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
                .where(F.col("_spot") <= k + 1)
                .select(group, F.col(key).alias("t_key"), F.col("lat").alias("t_lat"),
                        F.col("lon").alias("t_lon"), F.col("_cx").alias("t_cx"),
-                       F.col("_cy").alias("t_cy")))
+                       F.col("_cy").alias("t_cy"))).persist()
     # Distances are compared at 1e-9 km so that points at the same true
     # distance (symmetric positions) tie and fall to the target key.
     rank_w = Window.partitionBy("s_key").orderBy(F.round("distance_km", 9).asc(), F.asc("t_key"))
@@ -92,8 +92,9 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
         cand = (probe.join(targets, [group, "t_cx", "t_cy"])
                 .where(F.col("t_key") != F.col("s_key"))
                 .withColumn("distance_km", haversine_km("s_lat", "s_lon", "t_lat", "t_lon")))
+        # At most k rows per source; kept so the final union does not redo the ring.
         top = (cand.withColumn("rank", F.row_number().over(rank_w))
-               .where(F.col("rank") <= k))
+               .where(F.col("rank") <= k)).persist()
         kth = top.groupBy("s_key").agg(F.count(F.lit(1)).alias("_got"),
                                        F.max("distance_km").alias("_kth"))
         status = pending.join(kth, "s_key", "left").withColumn(

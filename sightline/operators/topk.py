@@ -43,9 +43,14 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame
     broadcasting them is bounded by the partition count, not the data.
     """
     cols = df.columns
+    # The partition id and row id must be the ones both branches below see.
+    # Inside a larger query adaptive execution may re-plan the reads of the
+    # sorted data differently per branch, so the numbered rows are stored
+    # once and both branches read the stored partitions.
     s = (df.orderBy(*order)
          .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id()))
+         .withColumn("_mid", F.monotonically_increasing_id())).persist()
+    s.count()
     per_part = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -156,3 +156,21 @@ def test_overview_payload_is_json(spark, duck):
     want = json.loads(duck(SMALL).execute(reference_sql("overview_document")).fetchone()[0])
     assert payload.keys() == want.keys()
     assert all(math.isclose(payload[k], want[k]) for k in want)
+
+
+def test_factor_model_sees_every_rating(spark):
+    rt = ratings.ratings_of(spark, SMALL)
+    r, users, items = ratings.indexed(rt)
+    assert r.count() == rt.count()
+    assert users.select("u").distinct().count() == rt.select("user_id").distinct().count()
+    report = ratings.als_report(spark, SMALL).first()
+    assert report["ratings"] == rt.count()
+    # Nearly every held-out row has a user and a place seen in training.
+    assert report["test_rows"] >= 0.9 * 0.2 * report["ratings"]
+    assert all(math.isfinite(report[k]) for k in ("rmse", "mae", "baseline_rmse"))
+
+
+def test_live_model_fits_better_than_the_mean(spark):
+    model, r, _, _ = ratings.fit_live(ratings.ratings_of(spark, SMALL))
+    fit = ratings.live_fit_error(model, r)
+    assert fit["rmse"] < fit["mean_rmse"]
