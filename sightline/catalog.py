@@ -108,6 +108,8 @@ JOBS: dict[str, Job] = {
     "flow_forecast_job": flow_model.flow_forecast_job,
     "route_planning": routes.route_planning,
     "plan_flatten": routes.plan_flatten,
+    "plan_budget_breakdown": routes.plan_budget_breakdown,
+    "plan_day_areas": routes.plan_day_areas,
     "city_rollup": rollups.city_rollup,
     "province_rollup": rollups.province_rollup,
     "tag_rollup": rollups.tag_rollup,

@@ -23,6 +23,7 @@ from sightline.functions.scores import composite_score, has_coordinates
 from sightline.operators.joins import sized_broadcast
 from sightline.plans.places import wide_place_table
 from sightline.plans.trips import budget_columns, plan_days
+from sightline.session import ship_package
 from sightline.sources.tables import read_table
 
 # Preference words and the place words each one looks for (+7 per hit).
@@ -182,6 +183,7 @@ def _pick_route(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _run_pick(cands: DataFrame) -> DataFrame:
+    ship_package(cands.sparkSession)
     cols = ["plan_id", "poi_id", "poi_name", "main_tag", "price", "score", "longitude",
             "latitude", "target", "max_same_tag", "ticket_limit", "days", "base_cap",
             "last_cap", "full"]
@@ -298,3 +300,56 @@ def plan_flatten(spark: SparkSession, root: str) -> DataFrame:
     order = Window.partitionBy("plan_id").orderBy("day_no", "item_time", "item_type", "title")
     return items.withColumn("item_no", F.row_number().over(order)).select(
         "plan_id", "item_no", "day_no", "item_time", "item_type", "title", "estimate")
+
+
+def plan_budget_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan: ticket, meal, transport and hotel totals of its generated days,
+    item counts, and each total's share of the plan budget (NULL without one).
+
+    Aggregates the flattened items per plan, so a plan's cost is a sum over
+    its own rows only.
+    """
+    items = plan_flatten(spark, root)
+    kinds = {"sight": "ticket", "meal": "meal", "transport": "transport", "hotel": "hotel"}
+    sums = items.groupBy("plan_id").agg(
+        *[F.round(F.sum(F.when(F.col("item_type") == k, F.coalesce("estimate", F.lit(0.0)))), 2)
+          .alias(f"{v}_total") for k, v in kinds.items()],
+        *[F.count_if(F.col("item_type") == k).alias(f"{v}_items") for k, v in kinds.items()],
+        F.countDistinct("day_no").alias("days"))
+    budget = read_table(spark, root, "travel_plans").select("plan_id", "budget")
+    total = sum((F.coalesce(F.col(f"{v}_total"), F.lit(0.0)) for v in kinds.values()), F.lit(0.0))
+    out = sums.join(budget, "plan_id", "left").withColumn("estimated_total", F.round(total, 2))
+    share = [F.when(F.col("budget") > 0, F.round(F.col(f"{v}_total") / F.col("budget") * 100, 1))
+             .alias(f"{v}_pct") for v in kinds.values()]
+    return out.select("plan_id", "days", *[f"{v}_total" for v in kinds.values()],
+                      *[f"{v}_items" for v in kinds.values()], "estimated_total", "budget", *share)
+
+
+# Area names too general to describe where a day is spent.
+GENERIC_AREAS = ("中国", "华东地区", "景区")
+DEFAULT_AREA = "核心景区"   # "core scenic area"
+
+
+def plan_day_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan and day, the area most of its stops are in (ties: the shorter name).
+
+    A stop's area is its region, else its district, else its city — skipping
+    generic names and the plan's own city.
+    """
+    stops = route_stops(spark, root)
+    settings = plan_settings(spark, root).select("plan_id", "plan_city")
+    places = wide_place_table(spark, root).select("poi_id", "region_name", "district_name",
+                                                  "city_name")
+    j = stops.select("plan_id", "day_no", "poi_id").join(places, "poi_id").join(settings, "plan_id")
+
+    def usable(c: str) -> Column:
+        v = F.trim(F.coalesce(F.col(c), F.lit("")))
+        return F.when((v != "") & ~v.isin(*GENERIC_AREAS)
+                      & (v != F.coalesce(F.col("plan_city"), F.lit(""))), v)
+    area = F.coalesce(usable("region_name"), usable("district_name"), usable("city_name"),
+                      F.coalesce(F.col("plan_city"), F.lit(DEFAULT_AREA)))
+    counts = j.groupBy("plan_id", "day_no", area.alias("area")).agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("plan_id", "day_no").agg(F.min_by(
+        F.struct("area", "n"), F.struct(-F.col("n"), F.length("area"), F.col("area"))).alias("b"))
+    return best.select("plan_id", "day_no", F.col("b.area").alias("area"),
+                       F.col("b.n").alias("stops_in_area"))

@@ -70,3 +70,33 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     """Target folder of a written table: ``out_dir/name`` or under the shared folder."""
     base = out_dir.rstrip("/") if out_dir else shared_dir(spark) + "/tables"
     return f"{base}/{name}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python steps that run in tasks (``applyInPandas``) refer to functions of
+    this package by module name, so executors need the package itself. It is
+    zipped into the shared folder and added with ``addPyFile``; a deployment
+    that already ships it (``--py-files``, an installed wheel) loses nothing.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), "py")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, f"sightline-{os.getpid()}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc)

@@ -174,3 +174,22 @@ def test_live_model_fits_better_than_the_mean(spark):
     model, r, _, _ = ratings.fit_live(ratings.ratings_of(spark, SMALL))
     fit = ratings.live_fit_error(model, r)
     assert fit["rmse"] < fit["mean_rmse"]
+
+
+def test_plan_budget_breakdown_adds_up(spark):
+    items = routes.plan_flatten(spark, SMALL)
+    want = {r[0]: r[1] for r in items.groupBy("plan_id").agg(
+        F.sum(F.coalesce("estimate", F.lit(0.0)))).collect()}
+    got = routes.plan_budget_breakdown(spark, SMALL).collect()
+    assert len(got) == len(want)
+    for r in got:
+        parts = sum((r[f"{k}_total"] or 0.0) for k in ("ticket", "meal", "transport", "hotel"))
+        assert abs(parts - want[r["plan_id"]]) < 0.05
+        assert abs(r["estimated_total"] - parts) < 0.05
+
+
+def test_plan_day_areas_one_per_day(spark):
+    areas = routes.plan_day_areas(spark, SMALL)
+    days = routes.route_planning(spark, SMALL).select("plan_id", "day_no").distinct()
+    assert areas.count() == days.count()
+    assert areas.where(F.col("area").isNull() | (F.col("stops_in_area") < 1)).count() == 0
