@@ -119,6 +119,7 @@ JOBS: dict[str, Job] = {
     "price_hist4": rollups.price_hist4,
     "filter_summary": rollups.filter_summary,
     "cluster_summary": rollups.cluster_summary,
+    "region_radar": rollups.region_radar,
     "admin_comments": rollups.admin_comments,
     "user_recent_comments": rollups.user_recent_comments,
     "listing_by_mode": listing.listing_by_mode,
