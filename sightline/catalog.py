@@ -80,6 +80,7 @@ JOBS: dict[str, Job] = {
     "comment_totals": visitors.comment_totals,
     "commenters_per_city_approx": visitors.commenters_per_city_approx,
     "user_activity": visitors.user_activity,
+    "favorite_places": visitors.favorite_places,
     "comment_thread": visitors.comment_thread,
     "segment_portrait": visitors.segment_portrait,
     "word_cloud": visitors.word_cloud,

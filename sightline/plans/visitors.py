@@ -199,3 +199,40 @@ def word_cloud(spark: SparkSession, root: str) -> DataFrame:
     return top.select("rank_no", "term", "weight",
                       F.round(16 + 68 * F.pow(ratio, 1.6) + 12 * bonus).cast("int")
                       .alias("display_weight"))
+
+
+def favorite_places(spark: SparkSession, root: str) -> DataFrame:
+    """Favourite events resolved to catalogue places with their current attributes.
+
+    An event's place is found by poi_id; when the id is not in the catalogue,
+    by its (trimmed name, trimmed city) — the smallest poi_id among places
+    sharing that pair. Events that match neither keep their own fields with
+    matched_by NULL. Both lookups are equi-joins on keys that are unique on
+    the catalogue side, so no event row is multiplied.
+    """
+    from sightline.plans.places import wide_place_table
+
+    w = wide_place_table(spark, root).select(
+        "poi_id", "poi_name", "city_name", "province", "region_name", "heat_score",
+        "comment_score")
+    fav = read_table(spark, root, "favorite_events")
+    by_id = w.select(*[F.col(c).alias(f"i_{c}") for c in w.columns])
+    by_name = (w.where(F.col("poi_name").isNotNull() & F.col("city_name").isNotNull())
+               .groupBy(F.trim("poi_name").alias("n_name"), F.trim("city_name").alias("n_city"))
+               .agg(F.min_by(F.struct(*w.columns), F.col("poi_id")).alias("n")))
+    j = (fav.join(by_id, fav["poi_id"] == F.col("i_poi_id"), "left")
+         .join(by_name, (F.col("i_poi_id").isNull()) & (F.trim(fav["poi_name"]) == F.col("n_name"))
+               & (F.trim(fav["city_name"]) == F.col("n_city")), "left"))
+
+    def pick(c: str):
+        return F.coalesce(F.col(f"i_{c}"), F.col(f"n.{c}"))
+    return j.select(
+        "event_id", "user_id", fav["created_at"],
+        F.coalesce(pick("poi_id"), fav["poi_id"]).alias("poi_id"),
+        F.coalesce(pick("poi_name"), fav["poi_name"]).alias("poi_name"),
+        F.coalesce(pick("city_name"), fav["city_name"]).alias("city_name"),
+        F.coalesce(pick("province"), fav["province"]).alias("province"),
+        F.coalesce(pick("region_name"), fav["region_name"]).alias("region_name"),
+        pick("heat_score").alias("heat_score"), pick("comment_score").alias("comment_score"),
+        F.when(F.col("i_poi_id").isNotNull(), "id").when(F.col("n").isNotNull(), "name_city")
+        .alias("matched_by"))

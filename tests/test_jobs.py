@@ -193,3 +193,10 @@ def test_plan_day_areas_one_per_day(spark):
     days = routes.route_planning(spark, SMALL).select("plan_id", "day_no").distinct()
     assert areas.count() == days.count()
     assert areas.where(F.col("area").isNull() | (F.col("stops_in_area") < 1)).count() == 0
+
+
+def test_region_radar_in_range(spark):
+    from sightline.plans import rollups
+    r = rollups.region_radar(spark, SMALL)
+    assert r.where((F.col("value") < 0) | (F.col("value") > 100)).count() == 0
+    assert r.groupBy("level", "name").count().where("count != 6").count() == 0
