@@ -129,4 +129,6 @@ JOBS: dict[str, Job] = {
     "forecast_peaks": listing.forecast_peaks,
     "city_outlook": listing.city_outlook,
     "location_options": listing.location_options,
+    "place_visit_advice": listing.place_visit_advice,
+    "search_suggestions": listing.search_suggestions,
 }

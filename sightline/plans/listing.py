@@ -148,3 +148,74 @@ def location_options(spark: SparkSession, root: str) -> DataFrame:
     return top.groupBy("province", "city_name").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_r", "poi_name"))),
                     lambda s: s["poi_name"]).alias("places"))
+
+
+# Visit advice texts: best time window, plan for rain, and who the place suits.
+NIGHT_WINDOW = "建议 17:00 后进入核心游览时段，白天安排周边轻量行程"
+EARLY_WINDOW = "建议 09:30 前入场，中午后切换到室内或街区型活动"
+MORNING_BLOCK = "建议上午整块安排，避免下午返程拥堵"
+DEFAULT_WINDOW = "建议上午优先游览热门点位，下午安排拍照、休闲或餐饮"
+INDOOR_WORDS = ("博物馆", "展馆", "古镇", "街区", "美食", "文化")
+RAIN_PLANS = (
+    "雨天仍可保留主行程，但建议压缩户外停留时间，把拍照和步行段改到雨势较弱时段。",
+    "遇到降水建议准备室内替代路线，优先切换到展馆、商圈或餐饮街区，避免长时间户外排队。",
+    "小雨条件下可正常出行，建议备伞并把核心参观点放在前半程。",
+    "当前降水压力不大，可以正常安排户外游览，但热门景点仍建议错峰。",
+)
+AUDIENCES = (
+    ("亲子", "更适合亲子家庭、轻松节奏出游人群。"),
+    ("夜游", "适合年轻游客、周末打卡和夜间社交出行。"),
+    ("历史", "适合文化体验、慢游和讲解导览型游客。"),
+    ("人文", "适合文化体验、慢游和讲解导览型游客。"),
+    ("山水", "适合摄影、休闲观景和周边短途游客。"),
+    ("自然", "适合摄影、休闲观景和周边短途游客。"),
+)
+DEFAULT_AUDIENCE = "适合作为城市出行中的通用候选景点，根据节假日和天气灵活调整。"
+
+
+def place_visit_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Per forecast place: best visit window, a plan for rain and the audience it suits.
+
+    Uses the place's tags, heat and distance class, its heaviest forecast
+    rain of the coming week and its city's rain drop ratio. One aggregate per
+    place over its seven forecast rows, joined with the per-city statistics.
+    """
+    from sightline.functions.clean import distance_class
+    series = flow_series(spark, root)
+    rain = place_forecast(series).groupBy("poi_id").agg(F.max("precipitation").alias("rain"))
+    city = city_flow_stats(series).select("city_name", F.col("rain_drop_ratio").alias("city_rain"))
+    w = wide_place_table(spark, root)
+    j = (rain.join(w.select("poi_id", "city_name", "tag_list", "short_feature", "heat_score",
+                            "distance_level"), "poi_id")
+         .join(city, "city_name", "left"))
+    tags = F.coalesce(F.col("tag_list"), F.lit(""))
+    feature = F.coalesce(F.col("short_feature"), F.lit(""))
+    dist = distance_class("distance_level")
+    window = (F.when(tags.contains("夜游"), NIGHT_WINDOW)
+              .when((F.coalesce("heat_score", F.lit(0.0)) >= 7.5) | (dist == "市中心"), EARLY_WINDOW)
+              .when(dist == "远郊", MORNING_BLOCK).otherwise(DEFAULT_WINDOW))
+    indoor = F.lit(False)
+    for word in INDOOR_WORDS:
+        indoor = indoor | tags.contains(word) | feature.contains(word)
+    wet = (F.col("rain") >= 10) | (F.coalesce("city_rain", F.lit(0.0)) >= 0.55)
+    plan = (F.when(wet & indoor, RAIN_PLANS[0]).when(wet, RAIN_PLANS[1])
+            .when(indoor, RAIN_PLANS[2]).otherwise(RAIN_PLANS[3]))
+    audience = F.lit(DEFAULT_AUDIENCE)
+    for word, text in reversed(AUDIENCES):
+        audience = F.when(tags.contains(word), text).otherwise(audience)
+    return j.select("poi_id", "city_name", F.col("rain").alias("max_forecast_rain"),
+                    window.alias("visit_window"), plan.alias("rain_plan"),
+                    audience.alias("audience"))
+
+
+SUGGESTION_POOL = 120
+SUGGESTIONS = 12
+
+
+def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 12 distinct place names among the first 120 hits of the standing keyword."""
+    from sightline.plans.search import SEARCH_KEYWORD, keyword_search_of
+    hits = keyword_search_of(wide_place_table(spark, root), SEARCH_KEYWORD, SUGGESTION_POOL)
+    first = hits.groupBy("poi_name").agg(F.min("hit_rank").alias("first_hit"))
+    return top_n(first, [F.asc("first_hit")], SUGGESTIONS, "suggestion_no").select(
+        "suggestion_no", "poi_name", "first_hit")
