@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "als_recommend_job": ratings.als_recommend_job,
     "als_live_recs": ratings.als_live_recs,
     "als_report": ratings.als_report,
+    "user_recommendations": ratings.user_recommendations,
     "tourist_cities": visitors.tourist_cities,
     "age_groups": visitors.age_groups,
     "role_split": visitors.role_split,

@@ -200,3 +200,14 @@ def test_region_radar_in_range(spark):
     r = rollups.region_radar(spark, SMALL)
     assert r.where((F.col("value") < 0) | (F.col("value") > 100)).count() == 0
     assert r.groupBy("level", "name").count().where("count != 6").count() == 0
+
+
+def test_every_user_gets_recommendations(spark):
+    recs = ratings.user_recommendations(spark, SMALL).persist()
+    users = spark.read.parquet(SMALL + "/app_users.parquet").count()
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("m"),
+                                           F.count_distinct("source").alias("s"))
+    assert per_user.count() == users
+    assert per_user.where((F.col("n") != F.col("m")) | (F.col("n") > 8) | (F.col("s") != 1)).count() == 0
+    seen = ratings.ratings_of(spark, SMALL)
+    assert recs.where(F.col("source") == "als").join(seen, ["user_id", "poi_id"]).count() == 0
