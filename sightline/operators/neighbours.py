@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.scores import EARTH_RADIUS_KM, haversine_km
+from sightline.operators.storage import kept
 
 RINGS = (1, 3, 9)
 # Safety margin on the distance a searched square is known to cover.
@@ -67,7 +68,7 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
     grid = _grid(points, group, per_cell or max(8, k))
     pts = points.join(grid, group).withColumn(
         "_cx", F.floor((F.col("lon") - F.col("_lon0")) / F.col("_cs")).cast("int")).withColumn(
-        "_cy", F.floor((F.col("lat") - F.col("_lat0")) / F.col("_cs")).cast("int")).persist()
+        "_cy", F.floor((F.col("lat") - F.col("_lat0")) / F.col("_cs")).cast("int")).transform(kept)
     # Points at the same coordinates tie on distance to everyone, so only
     # the k+1 smallest keys of each coordinate can ever be chosen (k after
     # dropping the source itself): many places sharing one spot stay cheap.
@@ -76,7 +77,7 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
                .where(F.col("_spot") <= k + 1)
                .select(group, F.col(key).alias("t_key"), F.col("lat").alias("t_lat"),
                        F.col("lon").alias("t_lon"), F.col("_cx").alias("t_cx"),
-                       F.col("_cy").alias("t_cy"))).persist()
+                       F.col("_cy").alias("t_cy"))).transform(kept)
     # Distances are compared at 1e-9 km so that points at the same true
     # distance (symmetric positions) tie and fall to the target key.
     rank_w = Window.partitionBy("s_key").orderBy(F.round("distance_km", 9).asc(), F.asc("t_key"))
@@ -94,7 +95,7 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
                 .withColumn("distance_km", haversine_km("s_lat", "s_lon", "t_lat", "t_lon")))
         # At most k rows per source; kept so the final union does not redo the ring.
         top = (cand.withColumn("rank", F.row_number().over(rank_w))
-               .where(F.col("rank") <= k)).persist()
+               .where(F.col("rank") <= k)).transform(kept)
         kth = top.groupBy("s_key").agg(F.count(F.lit(1)).alias("_got"),
                                        F.max("distance_km").alias("_kth"))
         status = pending.join(kth, "s_key", "left").withColumn(
@@ -107,7 +108,7 @@ def nearest_in_group(points: DataFrame, group: str, key: str, k: int,
         settled = status.where("_settled").select("s_key")
         done.append(top.join(settled, "s_key", "left_semi")
                     .select("s_key", "rank", "t_key", "distance_km"))
-        pending = status.where(~F.col("_settled")).select(*pending.columns).persist()
+        pending = kept(status.where(~F.col("_settled")).select(*pending.columns))
         if pending.limit(1).count() == 0:
             break
     else:

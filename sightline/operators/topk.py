@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.operators.storage import kept
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str) -> DataFrame:
     """First ``n`` rows of ``df`` by ``order`` with rank 1..n.
@@ -49,7 +51,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame
     # once and both branches read the stored partitions.
     s = (df.orderBy(*order)
          .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id())).persist()
+         .withColumn("_mid", F.monotonically_increasing_id())).transform(kept)
     s.count()
     per_part = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

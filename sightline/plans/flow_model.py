@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.plans.flow import FEATURE_COLUMNS, add_features, flow_series, time_parts
+from sightline.operators.storage import kept
 
 # Candidate parameters per model family.
 CANDIDATES = {
@@ -71,7 +72,7 @@ class FlowModelRun:
 
 
 def run_flow_models(features: DataFrame) -> FlowModelRun:
-    features = features.persist()
+    features = kept(features)
     _, d1, d2 = time_parts(features)
     train = features.where(F.col("date") <= F.lit(d1))
     inner = features.where(F.col("date") <= F.lit(d2))

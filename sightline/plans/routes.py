@@ -25,6 +25,7 @@ from sightline.plans.places import wide_place_table
 from sightline.plans.trips import budget_columns, plan_days
 from sightline.session import ship_package
 from sightline.sources.tables import read_table
+from sightline.operators.storage import kept
 
 # Preference words and the place words each one looks for (+7 per hit).
 PREFERENCE_RULES = {
@@ -201,7 +202,7 @@ def transport_for(km: Column, city_est: Column, cross_est: Column) -> tuple[Colu
 
 
 def route_stops(spark: SparkSession, root: str) -> DataFrame:
-    settings = plan_settings(spark, root).persist()
+    settings = kept(plan_settings(spark, root))
     w = wide_place_table(spark, root)
     tags = tag_array("tag_list")
     feature = F.trim(F.coalesce("short_feature", F.lit("")))
@@ -221,7 +222,7 @@ def route_stops(spark: SparkSession, root: str) -> DataFrame:
                                                                      F.asc("poi_id")))))
     m = F.col("target") * FIRST_PASS_FACTOR + FIRST_PASS_EXTRA
     first = _run_pick(ranked.where(F.col("_r") <= m).withColumn("full", F.col("_n") <= m))
-    first = first.persist()
+    first = kept(first)
     redo = first.where(~F.col("complete")).select("plan_id").distinct()
     second = _run_pick(ranked.join(redo, "plan_id", "left_semi").withColumn("full", F.lit(True)))
     stops = first.where("complete").unionByName(second)
