@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from sightline.session import shared_dir
+
 
 def kept(df: DataFrame) -> DataFrame:
-    """``df`` stored on the executors' local disks when first computed.
+    """``df`` written once to the shared checkpoint folder and read from there.
 
-    Disk only: reused results never compete with execution and broadcast
-    memory, so a long session running many jobs does not fill the block
-    store. A lost executor's blocks are recomputed from the lineage.
+    An eager, reliable checkpoint: later steps read the stored rows instead
+    of recomputing them, a lost executor costs a re-read rather than a
+    recompute, the lineage is cut, and nothing is held in executor memory or
+    in the session's cache between jobs.
     """
-    return df.persist(StorageLevel.DISK_ONLY)
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
+    return df.checkpoint(eager=True)
