@@ -80,8 +80,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Python steps that run in tasks (``applyInPandas``) refer to functions of
     this package by module name, so executors need the package itself. It is
-    zipped into the shared folder and added with ``addPyFile``; a deployment
-    that already ships it (``--py-files``, an installed wheel) loses nothing.
+    zipped into a local temporary folder; ``addPyFile`` sends the archive to
+    the executors. A deployment that already ships the package (``--py-files``,
+    an installed wheel) loses nothing.
     """
     import zipfile
 
@@ -89,9 +90,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "py")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, f"sightline-{os.getpid()}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="sightline-py-"), "sightline.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package):
             for name in names:
