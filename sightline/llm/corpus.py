@@ -30,7 +30,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs a re-read.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

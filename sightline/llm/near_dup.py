@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import components
 from sightline.llm.corpus import read_corpus, stored, text_blocks
+from sightline.operators.joins import sized_broadcast
 from sightline.session import ship_package
 
 BANDS, ROWS = 36, 5        # at similarity 0.8 fewer than one link in a million shares no band
@@ -32,6 +33,9 @@ CHANCE = 1 / (3 << MANTISSA_BITS)
 PERCENT = 80
 BLOCK_BYTES = 8 << 20
 EMPTY = np.uint64(1 << 32)
+# Column b lists all buckets in the order in which bucket b, when empty, asks them.
+DONORS = np.random.default_rng(7).permuted(
+    np.tile(np.arange(BUCKETS)[:, None], BUCKETS), axis=0)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -64,17 +68,27 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of compressed bucket minima per set; an empty bucket takes over the next one's."""
+    """One row of compressed bucket minima per set.
+
+    An empty bucket takes over the minimum of another one, the first filled
+    one in an order of its own, so that the buckets of a band stay independent
+    in short texts too.
+    """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     flat = np.concatenate([*sets, np.array([], np.uint64)])
     bucket = ((flat >> np.uint64(32)) * np.uint64(BUCKETS) >> np.uint64(32)).astype(np.int64)
     low = np.full(len(sets) * BUCKETS, EMPTY)
     np.minimum.at(low, owner * BUCKETS + bucket, flat & np.uint64(0xFFFFFFFF))
     low = low.reshape(-1, BUCKETS)
-    twice = np.tile(low, 2)
-    at = np.where(twice != EMPTY, np.arange(2 * BUCKETS), 2 * BUCKETS - 1)
-    filled = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, :BUCKETS]
-    low = np.take_along_axis(twice, filled, 1)
+    gaps = np.flatnonzero(((low == EMPTY).any(axis=1)) & (low != EMPTY).any(axis=1))
+    part = low[gaps]
+    row, col = np.nonzero(part == EMPTY)
+    for choice in DONORS:
+        if not len(row):
+            break
+        donor = part[row, choice[col]]
+        low[gaps[row], col] = donor
+        row, col = row[donor == EMPTY], col[donor == EMPTY]
     zeros = 32 - np.frexp(low.astype(float))[1]
     mantissa = (low << (zeros + 1).astype(np.uint64) & np.uint64(0xFFFFFFFF)) >> np.uint64(
         32 - MANTISSA_BITS)
@@ -121,11 +135,18 @@ def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             for start, stop in text_blocks(texts):
                 yield pd.DataFrame({"id": batch["doc_id"].iloc[start:stop], "shingles": [
                     s.tobytes() for s in shingle_sets(texts[start:stop], width)]})
-    wanted = docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    ids = ids.select(F.col("id").alias("doc_id")).distinct()
+    wanted = docs.join(sized_broadcast(ids), "doc_id", "left_semi")
     return wanted.select("doc_id", "text").mapInPandas(
         run, "id long, shingles binary").dropDuplicates(["id"])
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    """Ids that occur in ``pairs`` (a, b)."""
+    return pairs.select(F.col("a").alias("id")).distinct().unionByName(
+        pairs.select(F.col("b").alias("id")).distinct())
+
+
 def _both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (a, b, ...) with the columns of ``table`` for a and for b."""
     for side in ("a", "b"):
@@ -251,8 +272,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = PERCENT) ->
 
     pairs = members.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     pairs = stored(promising(pairs, classes, related), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    sets = stored(full_sets(docs, ids, width), "shingle-sets")
+    sets = stored(full_sets(docs, ends(pairs), width), "shingle-sets")
     checked = stored(confirmed(pairs, sets, percent), "checked")
     links = checked.filter("alike").select("a", "b")
     grouped = components(links)
@@ -267,9 +287,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = PERCENT) ->
     more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(promising(more, classes, percent), "candidates")
     if not more.isEmpty():
-        ids = more.select(F.explode(F.array("a", "b")).alias("id"))
         links = links.unionByName(confirmed(
-            more, stored(full_sets(docs, ids, width), "shingle-sets"), percent)
+            more, stored(full_sets(docs, ends(more), width), "shingle-sets"), percent)
             .filter("alike").select("a", "b"))
 
     final = classes.select("set_a", "set_b", "id").join(components(links), "id", "left").select(
