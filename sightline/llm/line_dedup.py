@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import components
 from sightline.llm.corpus import read_corpus, rows_with, stored
+from sightline.operators.joins import sized_broadcast
 
 EDITS = 2
 MIN_CHARS = 40     # shorter lines repeat by chance and are left alone
@@ -28,9 +29,8 @@ def _segment(length: int | Column, i: int, edits: int) -> tuple[Column, Column]:
             (short + F.when(F.lit(i) >= F.lit(parts) - longer, 1).otherwise(0)).cast("int"))
 
 
-def segment_keys(line: Column, edits: int = EDITS) -> Column:
-    """One hash per segment of ``line``, of its length, number and characters."""
-    n = F.length(line)
+def segment_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
+    """One hash per segment of ``line`` (of length ``n``): length, number and characters."""
     keys = []
     for i in range(edits + 1):
         start, size = _segment(n, i, edits)
@@ -38,7 +38,7 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
     return F.array(*keys)
 
 
-def probe_keys(line: Column, edits: int = EDITS) -> Column:
+def probe_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
     """Hashes of all substrings that a segment of a similar line could equal.
 
     Partners are as long as ``line`` or up to ``edits`` characters shorter.
@@ -46,7 +46,7 @@ def probe_keys(line: Column, edits: int = EDITS) -> Column:
     characters of its own place when seen from the left, and within
     ``edits - i`` of it, shifted by ``d``, when seen from the right.
     """
-    n, keys = F.length(line), []
+    keys = []
     for d in range(edits + 1):
         for i in range(edits + 1):
             start, size = _segment(n - d, i, edits)
@@ -61,18 +61,17 @@ def probe_keys(line: Column, edits: int = EDITS) -> Column:
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs (a, b) of different ``line_id`` whose ``line`` texts are within ``edits``.
 
-    ``lines`` holds each text once. Texts join only the confirmed candidates'
-    keys, not the index.
+    ``lines`` holds each text once. Texts are looked up for candidates only.
     """
-    index = lines.select(F.col("line_id").alias("a"), F.explode_outer(segment_keys(F.col("line"), edits))
-                         .alias("key"))
-    probes = lines.select(F.col("line_id").alias("b"), F.explode_outer(probe_keys(F.col("line"), edits))
-                          .alias("key"))
-    pairs = stored(index.join(probes, "key").filter(F.col("a") != F.col("b"))
-                   .select("a", "b").distinct(), "line-pairs")
-    texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(),
-                       "line_id", "left_semi")
-    texts = stored(texts.select("line_id", "line"), "line-texts")
+    measured = lines.select("line_id", "line", F.length("line").alias("n"))
+    keyed = lambda keys, side: measured.select(
+        F.col("line_id").alias(side),
+        F.explode_outer(keys(F.col("line"), F.col("n"), edits)).alias("key"))
+    pairs = stored(keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key")
+                   .filter("a != b").select("a", "b").distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = stored(lines.join(sized_broadcast(wanted), "line_id", "left_semi")
+                   .select("line_id", "line"), "line-texts")
     left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
     distance = F.levenshtein("line_a", "line_b", edits)
