@@ -1,0 +1,26 @@
+"""The Spark session of the corpus tests."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+
+from sightline.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    s = build_session("sightline-corpus-tests", master="local[4]", shuffle_partitions=4,
+                      checkpoint_dir=tempfile.mkdtemp(prefix="sightline-tests-"),
+                      driver_memory="6g")
+    yield s
+
+
+@pytest.fixture()
+def documents(spark):
+    """Builds a documents table with an own column named like a result column."""
+    def build(rows):
+        return spark.createDataFrame([(i, t, "mine") for i, t in rows],
+                                     "doc_id long, text string, kept string")
+    return build
