@@ -22,6 +22,15 @@ from sightline.llm import (
 ODD_TEXTS = [None, "", " ", "one", "a\n\nb\n", "é中🙂 x\x00y", "same same " * 400]
 
 
+@pytest.fixture()
+def documents(spark):
+    """Builds a documents table with an own column named like a result column."""
+    def build(rows):
+        return spark.createDataFrame([(i, t, "mine") for i, t in rows],
+                                     "doc_id long, text string, kept string")
+    return build
+
+
 def words(rng, n, letters="abcdefgh"):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n))
 
