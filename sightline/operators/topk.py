@@ -36,7 +36,8 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence
     return ranked.where(F.col(rank_col) <= n) if n is not None else ranked
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str,
+             rank_type: str = "int") -> DataFrame:
     """Rank 1..n over the whole frame without a single-partition window.
 
     The sort is distributed (range partitioning). Each row's position is its
@@ -52,10 +53,9 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame
     s = (df.orderBy(*order)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id())).transform(kept)
-    s.count()
     per_part = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     ranked = s.join(F.broadcast(offsets.select("_pid", "_m0", "_off")), "_pid")
-    pos = (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("int")
+    pos = (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast(rank_type)
     return ranked.select(pos.alias(rank_col), *cols)

@@ -115,7 +115,7 @@ def test_predictions_of(run: FlowModelRun, n: int = 300) -> DataFrame:
         preds = predict(model, preds).withColumnRenamed("prediction", f"{family}_prediction")
     chosen = F.col(f"{run.best_family}_prediction")
     out = preds.select(
-        "poi_id", "poi_name", "city_name", F.col("date").alias("actual_date"),
+        F.abs(F.col("flow") - chosen).alias("exact_error"), "poi_id", "poi_name", "city_name", F.col("date").alias("actual_date"),
         F.round("flow", 0).cast("long").alias("actual_flow"),
         F.round(chosen, 0).cast("long").alias("prediction"),
         F.round(F.abs(F.col("flow") - chosen), 0).cast("long").alias("abs_error"),
@@ -124,7 +124,9 @@ def test_predictions_of(run: FlowModelRun, n: int = 300) -> DataFrame:
         "holiday_name",
         *[F.round(f"{f}_prediction", 0).cast("long").alias(f"{f}_prediction")
           for f in run.models])
-    return (out.orderBy(F.desc("abs_error"), F.asc("poi_id"), F.asc("actual_date")).limit(n))
+    # The cut follows the exact error: rounding could let a smaller one in.
+    largest = out.orderBy(F.desc("exact_error"), F.asc("poi_id"), F.asc("actual_date")).limit(n)
+    return largest.drop("exact_error")
 
 
 def flow_test_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -208,14 +208,19 @@ def place_visit_advice(spark: SparkSession, root: str) -> DataFrame:
                     audience.alias("audience"))
 
 
-SUGGESTION_POOL = 120
 SUGGESTIONS = 12
 
 
 def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    """Up to 12 distinct place names among the first 120 hits of the standing keyword."""
-    from sightline.plans.search import SEARCH_KEYWORD, keyword_search_of
-    hits = keyword_search_of(wide_place_table(spark, root), SEARCH_KEYWORD, SUGGESTION_POOL)
-    first = hits.groupBy("poi_name").agg(F.min("hit_rank").alias("first_hit"))
-    return top_n(first, [F.asc("first_hit")], SUGGESTIONS, "suggestion_no").select(
-        "suggestion_no", "poi_name", "first_hit")
+    """The 12 best distinct place names that the standing keyword finds.
+
+    A name stands where its best hit does; repeated names are merged first, so
+    they never crowd others out.
+    """
+    from sightline.plans.search import SEARCH_KEYWORD, hit_order, keyword_hits
+    hits = keyword_hits(wide_place_table(spark, root), SEARCH_KEYWORD)
+    coldest = F.coalesce(-F.col("heat_score"), F.lit(float("inf")))
+    best = hits.groupBy("poi_name").agg(
+        F.min(F.struct("tier", coldest.alias("cold"), "poi_id", "heat_score")).alias("hit"))
+    return top_n(best.select("poi_name", "hit.*"), hit_order(), SUGGESTIONS, "suggestion_no").select(
+        "suggestion_no", "poi_name", "poi_id")

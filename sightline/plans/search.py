@@ -48,14 +48,21 @@ def search_text():
 
 def keyword_search_of(w: DataFrame, keyword: str, n: int = 20) -> DataFrame:
     """Exact-name hits first, then name contains, then any searchable text contains."""
+    top = top_n(keyword_hits(w, keyword), hit_order(), n, "hit_rank")
+    return top.select("hit_rank", "poi_id", "poi_name", F.col("tier").cast("int"))
+
+
+def hit_order():
+    return [F.asc("tier"), F.col("heat_score").desc_nulls_last(), F.asc("poi_id")]
+
+
+def keyword_hits(w: DataFrame, keyword: str) -> DataFrame:
+    """All places that a keyword finds, with the tier of the match."""
     name = F.coalesce(F.col("poi_name"), F.lit(""))
     tier = (F.when(name == keyword, 0).when(name.contains(keyword), 1)
             .when(search_text().contains(keyword.lower()), 2))
-    hits = w.select("poi_id", "poi_name", "heat_score", tier.alias("tier")).where(
+    return w.select("poi_id", "poi_name", "heat_score", tier.alias("tier")).where(
         F.col("tier").isNotNull())
-    top = top_n(hits, [F.asc("tier"), F.col("heat_score").desc_nulls_last(), F.asc("poi_id")],
-                n, "hit_rank")
-    return top.select("hit_rank", "poi_id", "poi_name", F.col("tier").cast("int"))
 
 
 SEARCH_KEYWORD = "古镇"   # "ancient town": the standing search of the listing page
@@ -125,11 +132,10 @@ THEME_RULES = {
               "纪念馆", "文化"),
              ("迪士尼", "乐园", "步行街", "商圈")),
 }
-THEME_LIMIT = 30
 
 
-def theme_places_of(w: DataFrame, limit: int = THEME_LIMIT) -> DataFrame:
-    """Per city and theme, up to ``limit`` hottest themed places with coordinates.
+def theme_places_of(w: DataFrame, limit: int | None = None) -> DataFrame:
+    """Per city and theme, the themed places with coordinates, hottest first.
 
     A place is themed when its text hits an include word and has no more
     exclude hits than include hits. A (city, theme) with no themed place
@@ -160,5 +166,5 @@ def theme_places_of(w: DataFrame, limit: int = THEME_LIMIT) -> DataFrame:
 
 
 def theme_places(spark: SparkSession, root: str) -> DataFrame:
-    """Per city and travel theme, its hottest themed places (all places when none)."""
+    """Per city and travel theme, all its themed places (all places when none)."""
     return theme_places_of(wide_place_table(spark, root))

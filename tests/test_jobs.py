@@ -211,3 +211,19 @@ def test_every_user_gets_recommendations(spark):
     assert per_user.where((F.col("n") != F.col("m")) | (F.col("n") > 8) | (F.col("s") != 1)).count() == 0
     seen = ratings.ratings_of(spark, SMALL)
     assert recs.where(F.col("source") == "als").join(seen, ["user_id", "poi_id"]).count() == 0
+
+
+def test_factor_model_scores_are_doubles_and_match_the_rating_scale(spark):
+    from sightline.plans import ratings
+    recs = ratings.als_recommend_job(spark, data_root("sf0.01"))
+    assert dict(recs.dtypes)["score"] == "double"
+    report = ratings.als_report(spark, data_root("sf0.01")).first()
+    assert report["rmse"] <= 1.01 * report["baseline_rmse"]
+
+
+def test_theme_places_have_no_cut(spark):
+    from sightline.plans import search
+    ranks = search.theme_places(spark, data_root("sf0.1")).groupBy("city_name", "theme").agg(
+        {"theme_rank": "max", "poi_id": "count"}).collect()
+    assert all(r["max(theme_rank)"] == r["count(poi_id)"] for r in ranks)
+    assert max(r["count(poi_id)"] for r in ranks) > 30
