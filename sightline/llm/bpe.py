@@ -95,20 +95,16 @@ class Encoder(dict):
 
     def merged(self, symbols: list[str]) -> list[str]:
         """``symbols`` after all merges, the earliest merge of the list first."""
-        while len(symbols) > 1:
-            ranked = [self.ranks.get(pair, len(self.ranks)) for pair in zip(symbols, symbols[1:])]
-            best = min(ranked)
-            if best == len(self.ranks):
-                break
-            out, i = [], 0
-            while i < len(symbols):
-                if i < len(ranked) and ranked[i] == best:
-                    out.append(symbols[i] + symbols[i + 1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+        symbols, rank, never = list(symbols), self.ranks.get, len(self.ranks)
+        ranked = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
+        while ranked and (best := min(ranked)) < never:
+            i = ranked.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del ranked[i]
+            if i:
+                ranked[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+            if i < len(ranked):
+                ranked[i] = rank((symbols[i], symbols[i + 1]), never)
         return symbols
 
     def tokens(self, data: Iterable[int]) -> Iterator[str]:
