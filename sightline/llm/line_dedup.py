@@ -29,53 +29,72 @@ def _segment(length: int | Column, i: int, edits: int) -> tuple[Column, Column]:
             (short + F.when(F.lit(i) >= F.lit(parts) - longer, 1).otherwise(0)).cast("int"))
 
 
-def segment_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
-    """One hash per segment of ``line`` (of length ``n``): length, number and characters."""
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(n, i, edits)
-        keys.append(F.xxhash64(n, F.lit(i), F.substring(line, start, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
-    """Hashes of all substrings that a segment of a similar line could equal.
+def probe_keys(line: Column, edits: int = EDITS) -> Column:
+    """Hashes of all substrings of ``line`` that a segment of a similar line could equal.
 
     Partners are as long as ``line`` or up to ``edits`` characters shorter.
     Segment ``i`` of a partner shorter by ``d`` starts in ``line`` within ``i``
     characters of its own place when seen from the left, and within
-    ``edits - i`` of it, shifted by ``d``, when seen from the right.
+    ``edits - i`` of it, shifted by ``d``, when seen from the right. The line's
+    own ``edits + 1`` segments come first.
     """
-    keys = []
+    n = F.length(line)
+    own, others = [], []
     for d in range(edits + 1):
         for i in range(edits + 1):
             start, size = _segment(n - d, i, edits)
             for shift in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1):
                 at = start + shift
-                keys.append(F.when(
+                (others if d or shift else own).append(F.when(
                     (at >= 1) & (at + size - 1 <= n),
                     F.xxhash64(n - d, F.lit(i), F.substring(line, at, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    return F.array_distinct(F.array_compact(F.array(*own, *others)))
+
 
+def _within(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``pairs`` (a, b) whose texts are at most ``edits`` apart."""
+    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
+    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of different ``line_id`` whose ``line`` texts are within ``edits``.
 
-    ``lines`` holds each text once. Texts are looked up for candidates only.
+def line_classes(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """(id, component) of every ``line_id`` that links to another one.
+
+    Lines within ``edits`` of each other are linked; ``component`` is the
+    smallest id that links lead to. ``lines`` (line_id, line) may repeat a line.
+
+    All lines that hold a segment meet one centre first, a line that has this
+    segment itself. Variants of one line are thereby linked without comparing
+    them pair by pair. Only lines that this leaves outside their centre's class
+    meet the others with the same segment.
     """
-    measured = lines.select("line_id", "line", F.length("line").alias("n"))
-    keyed = lambda keys, side: measured.select(
-        F.col("line_id").alias(side),
-        F.explode_outer(keys(F.col("line"), F.col("n"), edits)).alias("key"))
-    pairs = stored(keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key")
-                   .filter("a != b").select("a", "b").distinct(), "line-pairs")
+    keyed = lines.select("line_id", probe_keys(F.col("line"), edits).alias("keys")).groupBy(
+        "line_id").agg(F.first("keys").alias("keys"))
+    centres = keyed.select("line_id", F.explode_outer(F.slice("keys", 1, edits + 1)).alias("key"))
+    centres = centres.groupBy("key").agg(F.min("line_id").alias("centre"))
+    members = stored(keyed.select(F.col("line_id").alias("id"), F.explode_outer("keys").alias("key"))
+                     .join(centres, "key").filter("id != centre"), "line-buckets")
+    pairs = members.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.join(sized_broadcast(wanted), "line_id", "left_semi")
-                   .select("line_id", "line"), "line-texts")
-    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
-    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    distance = F.levenshtein("line_a", "line_b", edits)
-    return pairs.join(left, "a").join(right, "b").filter(distance >= 0).select("a", "b")
+                   .groupBy("line_id").agg(F.min("line").alias("line")), "line-texts")
+    links = stored(_within(pairs, texts, edits), "line-links")
+    classes = components(links)
+
+    label = lambda side: classes.select(F.col("id").alias(side),
+                                        F.col("component").alias(f"{side}_class"))
+    placed = members.join(label("id"), "id", "left").join(label("centre"), "centre", "left").select(
+        "key", "id", F.coalesce("id_class", "id").alias("own"),
+        F.coalesce("centre_class", "centre").alias("main"))
+    apart = placed.filter("own != main").select("key", F.col("id").alias("a"),
+                                                F.col("own").alias("own_a"))
+    others = placed.select("key", F.col("id").alias("b"), F.col("own").alias("own_b"))
+    more = apart.join(others, "key").filter("own_a != own_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = stored(_within(more, texts, edits), "line-links")
+    return classes if more.isEmpty() else components(links.unionByName(more))
 
 
 def repeated_line_places(docs: DataFrame, edits: int = EDITS,
@@ -88,11 +107,9 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS,
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.filter(F.length(F.trim("line")) >= min_chars)
     place = F.struct("doc_id", "line_no")
-    key = F.xxhash64("line")
-    places = stored(lines.select("doc_id", "line_no", key.alias("line_id")), "line-places")
-    texts = stored(lines.groupBy(key.alias("line_id")).agg(F.min("line").alias("line")),
-                   "line-classes")
-    classes = components(similar_lines(texts, edits))
+    lines = lines.withColumn("line_id", F.xxhash64("line"))
+    places = stored(lines.select("doc_id", "line_no", "line_id"), "line-places")
+    classes = line_classes(lines.select("line_id", "line"), edits)
     grouped = places.join(classes.withColumnRenamed("id", "line_id"), "line_id", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("line_class"))
     first = grouped.groupBy("line_class").agg(

@@ -143,13 +143,26 @@ def edit_distance(a, b):
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
-def test_similar_lines_equal_brute_force(spark, edits):
+def test_line_classes_equal_brute_force(spark, edits):
     rng = random.Random(edits)
-    lines = sorted({"".join(rng.choice("ab é") for _ in range(rng.randint(1, 9))) for _ in range(120)})
-    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
-    got = {tuple(sorted((r["a"], r["b"]))) for r in line_dedup.similar_lines(table, edits).collect()}
-    assert got == {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines))
-                   if edit_distance(lines[i], lines[j]) <= edits}
+    some = lambda low, high: "".join(rng.choice("ab é") for _ in range(rng.randint(low, high)))
+    lines = {some(1, 9) for _ in range(40)}
+    for _ in range(12):                   # families that share a part and drift apart
+        line, shared = some(12, 24), some(8, 8)
+        for _ in range(9):
+            at = rng.randrange(len(line))
+            line = line[:at] + some(0, 2) + line[at + rng.randint(0, 2):] or "a"
+            lines.add(shared + line)
+    lines = sorted(lines)
+    rng.shuffle(lines)
+    near = [[j for j, y in enumerate(lines) if edit_distance(x, y) <= edits] for x in lines]
+    smallest, before = list(range(len(lines))), None
+    while smallest != before:             # the smallest id that links lead to
+        before, smallest = smallest, [min(smallest[j] for j in js) for js in near]
+    assert len(set(smallest)) > 10
+    table = spark.createDataFrame(list(enumerate(lines)) * 2, "line_id long, line string")
+    got = {r["id"]: r["component"] for r in line_dedup.line_classes(table, edits).collect()}
+    assert [got.get(i, i) for i in range(len(lines))] == smallest
 
 
 def test_repeated_lines_go_but_the_first_stays(documents):
