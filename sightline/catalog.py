@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
 from sightline.plans import (
-    flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh, rollups,
-    routes, search, trips, visitors)
+    features, flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh,
+    requests, rollups, routes, search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -132,4 +132,12 @@ JOBS: dict[str, Job] = {
     "location_options": listing.location_options,
     "place_visit_advice": listing.place_visit_advice,
     "search_suggestions": listing.search_suggestions,
+    "place_scores": features.place_scores,
+    "place_text_features": features.place_text_features,
+    "place_topic_fit": features.place_topic_fit,
+    "default_recommendations": recommend.default_recommendations,
+    "request_places": requests.request_places,
+    "request_recommendations": requests.request_recommendations,
+    "key_audit": refresh.key_audit,
+    "map_export": rankings.map_export,
 }

@@ -12,11 +12,11 @@ from sightline.functions.clean import col_
 FREE_TEXT = "免费"   # "free"
 
 
-def price_text(price: str | Column) -> Column:
-    """'免费' for a missing or non-positive price, else '¥' and the rounded whole price."""
+def price_text(price: str | Column, rounded=F.round) -> Column:
+    """'免费' for a missing or non-positive price, else '¥' and the whole price, rounded by ``rounded``."""
     p = F.coalesce(col_(price), F.lit(0.0))
     return F.when(p <= 0, FREE_TEXT).otherwise(
-        F.concat(F.lit("¥"), F.round(p, 0).cast("long").cast("string")))
+        F.concat(F.lit("¥"), rounded(p, 0).cast("long").cast("string")))
 
 
 def price_band_text(centre: str | Column, spread: float, min_low: float = 0.0,

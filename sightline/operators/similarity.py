@@ -1,18 +1,14 @@
-"""Top-k tag-set Jaccard neighbours within a group, computed on distinct tag sets.
-
-Places with the same tag set score the same against everyone, so pairs
-are formed between the distinct tag sets of a group that share a tag,
-not between places. Each tag set contributes only its k+1 smallest place
-ids as targets (enough to leave k after removing the source itself), so
-the work grows with the number of distinct tag sets, not with the square
-of a group's size.
-"""
+"""Neighbours by tag overlap: the k places of a group whose tag sets are most alike."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.operators.blocks import best_columns, compared_in_blocks, jaccard
+from sightline.operators.storage import kept
 from sightline.operators.topk import top_n_per_group
 
 
@@ -24,24 +20,22 @@ def tag_jaccard_top(places: DataFrame, group: str, key: str, tags: str, k: int,
     key ascending. ``shared`` joins the first ``shared_max`` common tags in
     code-point order.
     """
-    p = (places.where(F.col(group).isNotNull() & (F.size(tags) > 0))
-         .select(group, key, F.array_sort(F.array_distinct(tags)).alias("tags"))
-         .withColumn("sig", F.array_join("tags", "\u0001")))
-    sets = p.groupBy(group, "sig").agg(F.first("tags").alias("tags"))
-    members = top_n_per_group(p, [group, "sig"], [F.asc(key)], k + 1, "_m").select(
-        group, F.col("sig").alias("t_sig"), F.col(key).alias("t_key"))
-    by_tag = sets.select(group, "sig", "tags", F.explode("tags").alias("tag"))
-    a = by_tag.select(group, "tag", F.col("sig").alias("s_sig"), F.col("tags").alias("s_tags"))
-    b = by_tag.select(group, "tag", F.col("sig").alias("t_sig"), F.col("tags").alias("t_tags"))
-    pairs = (a.join(b, [group, "tag"]).select(group, "s_sig", "t_sig", "s_tags", "t_tags")
-             .dropDuplicates([group, "s_sig", "t_sig"]))
+    p = kept(places.where(F.col(group).isNotNull() & (F.size(tags) > 0)).select(
+        F.col(group).alias("scope"), F.col(key).alias("id"), F.array_distinct(tags).alias("tags")))
+    keyed = p.select("scope", "id", F.transform("tags", lambda x: F.xxhash64(x)).alias("keys"))
+
+    def most_alike(s: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        if s.empty or t.empty:
+            return pd.DataFrame(columns=["s_key", "t_key", "jaccard"])
+        source, target = s["id"].to_numpy(), t["id"].to_numpy()
+        alike = jaccard(s["keys"], t["keys"])
+        score = np.where((alike > 0) & (source[:, None] != target[None, :]), alike, -1)
+        i, j = best_columns(score, target, k)
+        return pd.DataFrame({"s_key": source[i], "t_key": target[j], "jaccard": alike[i, j]})
+    found = compared_in_blocks(keyed, keyed, "id", most_alike, "s_key bigint, t_key bigint, jaccard double")
+    top = top_n_per_group(found, ["s_key"], [F.desc("jaccard"), F.asc("t_key")], k, "rank")
+    named = (top.join(p.select(F.col("id").alias("s_key"), F.col("tags").alias("s_tags")), "s_key")
+             .join(p.select(F.col("id").alias("t_key"), F.col("tags").alias("t_tags")), "t_key"))
     common = F.array_sort(F.array_intersect("s_tags", "t_tags"))
-    pairs = pairs.select(
-        group, "s_sig", "t_sig",
-        (F.size(common) / F.size(F.array_union("s_tags", "t_tags"))).alias("jaccard"),
-        F.array_join(F.slice(common, 1, shared_max), shared_sep).alias("shared"))
-    sources = p.select(group, F.col("sig").alias("s_sig"), F.col(key).alias("s_key"))
-    cand = (sources.join(pairs, [group, "s_sig"]).join(members, [group, "t_sig"])
-            .where(F.col("t_key") != F.col("s_key")))
-    top = top_n_per_group(cand, ["s_key"], [F.desc("jaccard"), F.asc("t_key")], k, "rank")
-    return top.select("s_key", "rank", "t_key", "jaccard", "shared")
+    return named.select("s_key", "rank", "t_key", "jaccard",
+                        F.array_join(F.slice(common, 1, shared_max), shared_sep).alias("shared"))

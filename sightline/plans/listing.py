@@ -45,8 +45,8 @@ def listing_by_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Quick picks in priority order: title and the listing mode it comes from.
-PICKS = [("最值得先看", "balanced"), ("口碑最稳", "rating"), ("热度最高", "hot"), ("预算友好", "budget")]
-FILL_TITLE = "值得纳入备选"
+PICKS = [("综合首选", "balanced"), ("评分首选", "rating"), ("人气首选", "hot"), ("低价首选", "budget")]
+FILL_TITLE = "其他好去处"
 PICK_COUNT = 3
 
 
@@ -105,14 +105,15 @@ def display_temperature(temp: Column, day: Column) -> Column:
             .when((month == 2) & (temp > 17), temp - 8).otherwise(temp))
 
 
-def holiday_tier(ratio: Column) -> Column:
-    return (F.when(ratio >= 1.5, "假期拉动非常明显").when(ratio >= 1.2, "假期拉动较强")
-            .when(ratio >= 0.9, "假期拉动中等").otherwise("假期拉动相对平缓"))
+# Lowest ratio of a strong and of a noticeable effect on a city's flow.
+HOLIDAY_EFFECT = (1.4, 1.1)
+RAIN_EFFECT = (0.5, 0.25)
 
 
-def rain_tier(ratio: Column) -> Column:
-    return (F.when(ratio >= 0.58, "雨天回落明显").when(ratio >= 0.45, "雨天有一定影响")
-            .otherwise("雨天影响相对温和"))
+def effect_tier(ratio: str, bounds: tuple[float, float]) -> Column:
+    """强 (strong), 中 (noticeable) or 弱 (weak); a city without the ratio is weak."""
+    strong, noticeable = bounds
+    return F.when(F.col(ratio) >= strong, "强").when(F.col(ratio) >= noticeable, "中").otherwise("弱")
 
 
 def city_outlook(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +128,8 @@ def city_outlook(spark: SparkSession, root: str) -> DataFrame:
         F.round(F.avg("forecast_flow"), 0).cast("long").alias("avg_forecast_flow"))
     return out.join(stats, "city_name", "left").select(
         "city_name", "avg_temperature", "avg_precipitation", "avg_forecast_flow",
-        holiday_tier(F.coalesce("holiday_lift_ratio", F.lit(0.0))).alias("holiday_tier"),
-        rain_tier(F.coalesce("rain_drop_ratio", F.lit(0.0))).alias("rain_tier"))
+        effect_tier("holiday_lift_ratio", HOLIDAY_EFFECT).alias("holiday_tier"),
+        effect_tier("rain_drop_ratio", RAIN_EFFECT).alias("rain_tier"))
 
 
 LOCATION_PLACES = 50
@@ -150,62 +151,29 @@ def location_options(spark: SparkSession, root: str) -> DataFrame:
                     lambda s: s["poi_name"]).alias("places"))
 
 
-# Visit advice texts: best time window, plan for rain, and who the place suits.
-NIGHT_WINDOW = "建议 17:00 后进入核心游览时段，白天安排周边轻量行程"
-EARLY_WINDOW = "建议 09:30 前入场，中午后切换到室内或街区型活动"
-MORNING_BLOCK = "建议上午整块安排，避免下午返程拥堵"
-DEFAULT_WINDOW = "建议上午优先游览热门点位，下午安排拍照、休闲或餐饮"
-INDOOR_WORDS = ("博物馆", "展馆", "古镇", "街区", "美食", "文化")
-RAIN_PLANS = (
-    "雨天仍可保留主行程，但建议压缩户外停留时间，把拍照和步行段改到雨势较弱时段。",
-    "遇到降水建议准备室内替代路线，优先切换到展馆、商圈或餐饮街区，避免长时间户外排队。",
-    "小雨条件下可正常出行，建议备伞并把核心参观点放在前半程。",
-    "当前降水压力不大，可以正常安排户外游览，但热门景点仍建议错峰。",
-)
-AUDIENCES = (
-    ("亲子", "更适合亲子家庭、轻松节奏出游人群。"),
-    ("夜游", "适合年轻游客、周末打卡和夜间社交出行。"),
-    ("历史", "适合文化体验、慢游和讲解导览型游客。"),
-    ("人文", "适合文化体验、慢游和讲解导览型游客。"),
-    ("山水", "适合摄影、休闲观景和周边短途游客。"),
-    ("自然", "适合摄影、休闲观景和周边短途游客。"),
-)
-DEFAULT_AUDIENCE = "适合作为城市出行中的通用候选景点，根据节假日和天气灵活调整。"
+HEAVY_RAIN_MM = 10
+CROWDED_HEAT = 7
 
 
 def place_visit_advice(spark: SparkSession, root: str) -> DataFrame:
-    """Per forecast place: best visit window, a plan for rain and the audience it suits.
+    """Per forecast place: when to go, what to do about rain, and whom it suits.
 
-    Uses the place's tags, heat and distance class, its heaviest forecast
-    rain of the coming week and its city's rain drop ratio. One aggregate per
-    place over its seven forecast rows, joined with the per-city statistics.
+    Rain is the heaviest of the coming week at the place.
     """
-    from sightline.functions.clean import distance_class
-    series = flow_series(spark, root)
-    rain = place_forecast(series).groupBy("poi_id").agg(F.max("precipitation").alias("rain"))
-    city = city_flow_stats(series).select("city_name", F.col("rain_drop_ratio").alias("city_rain"))
-    w = wide_place_table(spark, root)
-    j = (rain.join(w.select("poi_id", "city_name", "tag_list", "short_feature", "heat_score",
-                            "distance_level"), "poi_id")
-         .join(city, "city_name", "left"))
-    tags = F.coalesce(F.col("tag_list"), F.lit(""))
-    feature = F.coalesce(F.col("short_feature"), F.lit(""))
-    dist = distance_class("distance_level")
-    window = (F.when(tags.contains("夜游"), NIGHT_WINDOW)
-              .when((F.coalesce("heat_score", F.lit(0.0)) >= 7.5) | (dist == "市中心"), EARLY_WINDOW)
-              .when(dist == "远郊", MORNING_BLOCK).otherwise(DEFAULT_WINDOW))
-    indoor = F.lit(False)
-    for word in INDOOR_WORDS:
-        indoor = indoor | tags.contains(word) | feature.contains(word)
-    wet = (F.col("rain") >= 10) | (F.coalesce("city_rain", F.lit(0.0)) >= 0.55)
-    plan = (F.when(wet & indoor, RAIN_PLANS[0]).when(wet, RAIN_PLANS[1])
-            .when(indoor, RAIN_PLANS[2]).otherwise(RAIN_PLANS[3]))
-    audience = F.lit(DEFAULT_AUDIENCE)
-    for word, text in reversed(AUDIENCES):
-        audience = F.when(tags.contains(word), text).otherwise(audience)
-    return j.select("poi_id", "city_name", F.col("rain").alias("max_forecast_rain"),
-                    window.alias("visit_window"), plan.alias("rain_plan"),
-                    audience.alias("audience"))
+    rain = place_forecast(flow_series(spark, root)).groupBy("poi_id").agg(
+        F.max("precipitation").alias("max_forecast_rain"))
+    places = wide_place_table(spark, root).select(
+        "poi_id", "city_name", "heat_score", "is_kid", "is_night_tour", "is_free",
+        F.coalesce("tag_list", F.lit("")).contains("馆").alias("indoor"))
+    night, wet = F.col("is_night_tour") == 1, F.col("max_forecast_rain") >= HEAVY_RAIN_MM
+    return rain.join(places, "poi_id").select(
+        "poi_id", "city_name", "max_forecast_rain",
+        F.when(night, "天黑后去").when(F.col("heat_score") >= CROWDED_HEAT, "开门就去")
+        .otherwise("全天可去").alias("visit_window"),
+        F.when(wet & F.col("indoor"), "室内参观").when(wet, "改天再去")
+        .when(F.col("max_forecast_rain") > 0, "带伞").otherwise("无需准备").alias("rain_plan"),
+        F.when(F.col("is_kid") == 1, "带孩子的家庭").when(night, "晚上出门的人")
+        .when(F.col("is_free") == 1, "预算少的人").otherwise("所有人").alias("audience"))
 
 
 SUGGESTIONS = 12

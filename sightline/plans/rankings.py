@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.scores import rank_score, value_score
 from sightline.functions.clean import half_up, tag_array
+from sightline.functions.scores import has_coordinates, rank_score, value_score
+from sightline.functions.text import gcj02_to_bd09, price_text
 from sightline.operators.topk import rank_all, top_n, top_n_per_group
 from sightline.plans.places import wide_place_table
+from sightline.session import output_path
+from sightline.sources.files import csv_exported
 from sightline.sources.sinks import write_named
 
 
@@ -247,3 +250,16 @@ def geo_preview_table(spark: SparkSession, root: str, out_dir: str | None = None
     """Map preview rows of places with usable coordinates, written as a table."""
     return write_named(spark, geo_preview_of(wide_place_table(spark, root)),
                        "geo_preview_table", out_dir)
+
+
+def map_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every place for the panorama map as CSV: map coordinates and price label, read back."""
+    w = wide_place_table(spark, root)
+    located = has_coordinates("latitude", "longitude")
+    shifted = gcj02_to_bd09("longitude", "latitude")
+    rows = w.select("poi_id", "poi_name", located.alias("has_coordinate"),
+                    F.when(located, shifted["lng"]).alias("map_longitude"),
+                    F.when(located, shifted["lat"]).alias("map_latitude"),
+                    price_text("price", F.bround).alias("price_text"))
+    # Names are never missing, so an empty one is restored as such.
+    return csv_exported(rows, output_path(spark, "map_export", out_dir)).fillna("", ["poi_name"])

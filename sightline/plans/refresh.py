@@ -167,3 +167,43 @@ def result_load_typed(spark: SparkSession, root: str, out_dir: str | None = None
         loaded, types = load_typed(spark, csv_dir, output_path(spark, f"typed/{name}", out_dir))
         rows += [(name, c, t) for c, t in types.items()]
     return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string")
+
+
+# --- keys between the raw tables ------------------------------------------------------
+
+# Referring columns of each key column.
+KEY_RELATIONS = {
+    ("poi_base", "poi_id"): ("poi_tag_relation.poi_id", "poi_comment_daily.poi_id", "flow_daily.poi_id",
+                             "favorite_events.poi_id", "poi_comments.poi_id"),
+    ("city_dim", "city_id"): ("poi_base.city_id",),
+    ("app_users", "user_id"): ("favorite_events.user_id", "poi_comments.user_id", "travel_plans.user_id"),
+    ("travel_plans", "plan_id"): ("plan_items.plan_id", "plan_requests.plan_id"),
+    ("poi_comments", "comment_id"): ("poi_comments.parent_id",),
+}
+
+
+def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and dangling keys of every relation between the raw tables.
+
+    Rows are counted per key before they meet the target's keys, so a key
+    that many rows carry is joined once.
+    """
+    out = None
+    for (table, key), referring in KEY_RELATIONS.items():
+        known = read_table(spark, root, table).select(F.col(key).alias("key")).distinct().withColumn(
+            "known", F.lit(True))
+        for relation in referring:
+            source, column = relation.split(".")
+            per_key = read_table(spark, root, source).groupBy(F.col(column).alias("key")).agg(
+                F.count(F.lit(1)).alias("n"))
+            dangling = F.col("key").isNotNull() & F.col("known").isNull()
+
+            def rows(condition=F.lit(True)):
+                return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("long"))
+            counts = per_key.join(known, "key", "left").agg(
+                rows().alias("row_count"), rows(F.col("key").isNull()).alias("null_rows"),
+                rows(dangling).alias("dangling_rows"), F.count_if(dangling).alias("dangling_keys"))
+            part = counts.select(F.lit(relation).alias("relation"), F.lit(f"{table}.{key}").alias("target"),
+                                 "*")
+            out = part if out is None else out.unionByName(part)
+    return out

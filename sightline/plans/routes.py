@@ -1,49 +1,37 @@
 """Day-by-day routes for travel plans, and flattening them into plan items.
 
-Places of the plan's destination city are scored for the plan in Spark
-(theme, preference, budget and ticket-cap terms). The pick itself is
-greedy and sequential — skip repeated names, respect the ticket budget and
-a per-tag cap, fill from the reserves — so it runs per plan with
-``applyInPandas``. Each plan first gets only its best candidates; a plan
-whose greedy pass runs out of them before filling its days is run again on
-its whole candidate list, so the result is the same as a pass over all
-candidates while ordinary plans stay small.
+Many plans ask for the same thing, so places are scored once per distinct wish
+(city, theme, preference, budget tier) and not per plan. Each wish keeps a short
+list: a place that has enough better and no dearer places of its own tag before
+it can never be chosen. A plan then walks the short list of its wish within its
+ticket budget and its limit per tag. Everything runs as column expressions.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.clean import tag_array
-from sightline.functions.scores import composite_score, has_coordinates
+from sightline.functions.scores import has_coordinates, haversine_km
 from sightline.operators.joins import sized_broadcast
+from sightline.operators.storage import kept
+from sightline.plans.features import place_features, topic_fit_of
 from sightline.plans.places import wide_place_table
 from sightline.plans.trips import budget_columns, plan_days
-from sightline.session import ship_package
 from sightline.sources.tables import read_table
-from sightline.operators.storage import kept
 
-# Preference words and the place words each one looks for (+7 per hit).
-PREFERENCE_RULES = {
-    "高性价比": ("免费", "公园", "步行街", "博物馆", "老街"),
-    "热门打卡": ("热门", "地标", "外滩", "乐园", "夜游", "观景"),
-    "深度体验": ("古镇", "博物馆", "展馆", "文化", "书院", "遗址", "非遗"),
-    "亲子友好": ("亲子", "遛娃", "动物园", "海洋馆", "乐园", "公园"),
-    "摄影观景": ("观景", "外滩", "日落", "夜游", "花海", "山顶", "湖景"),
-    "特种兵": ("地标", "热门", "博物馆", "步行街", "夜游", "商圈"),
-}
-# Words that mark a landmark-class place (+4).
-LANDMARK_WORDS = ("5A", "世界", "古镇", "博物馆", "湿地", "乐园")
-FIRST_PASS_FACTOR = 3
-FIRST_PASS_EXTRA = 20
+# Stops a day: wishes for a packed tour, for an easy one, and all others.
+PACKED, EASY = ("特种兵",), ("亲子", "轻松", "休闲")
+STOPS_PACKED, STOPS_EASY, STOPS_USUAL = 4, 2, 3
+# Most places of one main tag in a plan: short trips (up to two days) and longer ones.
+TAG_LIMIT_SHORT, TAG_LIMIT_LONG = 1, 2
+# Points that each yuan of ticket price costs a place, by budget tier.
+PRICE_BURDEN = {"low": 0.15, "mid": 0.05, "high": 0.0}
+NO_TAG = "综合"   # "general"
 # Visit periods of a day: label and time window.
 PERIODS = [("上午", "09:00-11:30"), ("下午", "13:30-16:30"), ("傍晚", "17:30-19:30"),
            ("夜间", "19:30-21:00")]
-KM_PER_DEGREE = 111.0
+WISH = ["plan_city", "theme", "preference", "budget_level"]
 
 
 def plan_city(plans: DataFrame, city_dim: DataFrame) -> DataFrame:
@@ -62,133 +50,126 @@ def plan_city(plans: DataFrame, city_dim: DataFrame) -> DataFrame:
             .drop("_r", "_name").withColumnRenamed("_official", "plan_city"))
 
 
+def first_named(text: Column, topics: str) -> Column:
+    """The topic of the array ``topics`` that comes first in a free text ('' when none does)."""
+    found = F.filter(topics, lambda t: text.contains(t))
+    places = F.transform(found, lambda t: F.struct(F.position(t, text).alias("at"), t.alias("topic")))
+    return F.coalesce(F.array_min(places)["topic"], F.lit(""))
+
+
 def plan_settings(spark: SparkSession, root: str) -> DataFrame:
-    """Per plan: city, days, preference, budget tier, ticket limit, day capacities."""
+    """Per plan: its wish, days, number of stops, and limits on tickets and tags.
+
+    Theme and preference are topics of the word list, taken from the plan's
+    request first, then from its title and note or the owner's profile.
+    """
     plans = read_table(spark, root, "travel_plans")
-    users = read_table(spark, root, "app_users").select(
-        "user_id", F.trim(F.coalesce("travel_preference", F.lit(""))).alias("preference"))
-    p = plan_city(plans.join(users, "user_id", "left"), read_table(spark, root, "city_dim"))
+    users = read_table(spark, root, "app_users").select("user_id", "travel_preference")
+    requests = read_table(spark, root, "plan_requests").select(
+        "plan_id", F.col("theme").alias("asked_theme"), F.col("preference").alias("asked_preference"))
+    words = read_table(spark, root, "theme_words")
+    # One row: the topics of the fixed word list as two arrays.
+    topics = words.agg(*[F.collect_set(F.when(F.col("kind") == k, F.col("topic"))).alias(f"{k}_topics")
+                         for k in ("theme", "preference")])
+    p = (plan_city(plans, read_table(spark, root, "city_dim")).join(users, "user_id", "left")
+         .join(requests, "plan_id", "left").join(F.broadcast(topics), F.lit(True)))
+    about = F.concat_ws(" ", "asked_theme", "title", "note")
+    liked = F.concat_ws(" ", "asked_preference", "travel_preference")
+
+    def mentions(found: tuple[str, ...]) -> Column:
+        return F.exists(F.array(*[F.lit(x) for x in found]), lambda x: liked.contains(x))
     days = plan_days()
-    p = p.select("plan_id", "plan_city", days.alias("days"),
-                 F.coalesce("preference", F.lit("")).alias("preference"),
-                 *budget_columns(F.col("budget"), days))
-    pref = F.col("preference")
-    soldier = pref.contains("特种兵")
-    base = (F.when(soldier, F.when(F.col("budget_level") == "low", 3).otherwise(4))
-            .when(pref.contains("轻松") | pref.contains("亲子") | pref.contains("休闲"), 2)
-            .otherwise(3))
-    last = F.when(F.col("days") >= 2, F.greatest(F.when(soldier, 2).otherwise(1), base - 1))
-    tokens = F.array_distinct(F.flatten(F.array(*[
-        F.when(pref.contains(k), F.array(*[F.lit(x) for x in v])).otherwise(
-            F.array().cast("array<string>")) for k, v in PREFERENCE_RULES.items()])))
+    pace = F.when(mentions(PACKED), STOPS_PACKED).when(mentions(EASY), STOPS_EASY).otherwise(STOPS_USUAL)
     return p.select(
-        "*", base.alias("base_cap"), last.alias("last_cap"),
-        F.greatest(F.lit(2), base * (F.col("days") - 1) + F.coalesce(last, base)).alias("target"),
-        F.when(F.col("days") <= 2, 1).otherwise(2).alias("max_same_tag"),
-        (F.col("ticket_cap_per_day") * F.greatest(F.col("days"), F.lit(1)) * 1.08)
-        .alias("ticket_limit"), tokens.alias("pref_tokens"))
-
-
-def theme_score(text: Column) -> Column:
-    """Score of a (plan, place) row; place columns and plan settings in scope."""
-    price = F.coalesce(F.col("price"), F.lit(0.0))
-    level, cap = F.col("budget_level"), F.col("ticket_cap_per_day")
-    pref = F.col("preference")
-    s = (composite_score() * 10
-         + F.when(text.contains(F.col("plan_city")), 30).otherwise(0)
-         + 7 * F.size(F.filter("pref_tokens", lambda t: text.contains(t)))
-         + F.when(F.exists(F.array(*[F.lit(x) for x in LANDMARK_WORDS]),
-                           lambda t: text.contains(t)), 4).otherwise(0)
-         + F.when(level == "low", F.when(price <= 0, 10).when(price > 120, -18)
-                  .when(price > 80, -8).otherwise(0))
-         .when(level == "high", F.when(price > 120, 4).otherwise(0)).otherwise(0)
-         + F.when(cap > 0, F.when(price <= cap * 0.55, 8).when(price <= cap, 4)
-                  .when(price > cap * 1.45, -28).otherwise(-12)).otherwise(0)
-         + F.when(pref.contains("特种兵"),
-                  F.coalesce(F.col("comment_count"), F.lit(0)) / 2000).otherwise(0)
-         + F.when(pref.contains("高性价比") & (price <= 80), 10).otherwise(0)
-         + F.when(pref.contains("热门打卡"),
-                  F.coalesce(F.col("heat_score"), F.lit(0.0)) * 1.8).otherwise(0))
-    return s.cast("double")
-
-
-ROUTE_SCHEMA = ("plan_id bigint, day_no int, stop_no int, poi_id bigint, poi_name string, "
-                "main_tag string, price double, score double, longitude double, latitude double, "
-                "complete boolean")
-
-
-def _num(v) -> float:
-    return 0.0 if v is None or pd.isna(v) else float(v)
-
-
-def _pick_route(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy pick, nearest-neighbour order and day slicing for one plan."""
-    pdf = pdf.sort_values(["score", "poi_id"], ascending=[False, True])
-    first = pdf.iloc[0]
-    target, cap_tag = int(first["target"]), int(first["max_same_tag"])
-    limit = _num(first["ticket_limit"])
-    selected, reserve, reserve_budget, names, tag_n = [], [], [], set(), {}
-    total, filled = 0.0, False
-    for row in pdf.itertuples(index=False):
-        name = (row.poi_name or "").strip()
-        if not name or name in names:
-            continue
-        price = _num(row.price)
-        if limit > 0 and price > 0 and total + price > limit:
-            reserve_budget.append(row)
-            continue
-        if tag_n.get(row.main_tag, 0) >= cap_tag:
-            reserve.append(row)
-            continue
-        selected.append(row)
-        names.add(name)
-        tag_n[row.main_tag] = tag_n.get(row.main_tag, 0) + 1
-        total += price
-        if len(selected) >= target:
-            filled = True
-            break
-    complete = filled or bool(first["full"])
-    for pool in (reserve, reserve_budget):
-        for row in pool:
-            if len(selected) >= target:
-                break
-            name = (row.poi_name or "").strip()
-            if name not in names:
-                selected.append(row)
-                names.add(name)
-    pts = [r for r in selected if r.longitude and r.latitude]
-    if len(pts) > 2:
-        start = min(pts, key=lambda r: (r.longitude, r.latitude))
-        order, rest = [start], [r for r in pts if r is not start]
-        while rest:
-            last = order[-1]
-            nxt = min(rest, key=lambda r: math.hypot(r.longitude - last.longitude,
-                                                     r.latitude - last.latitude))
-            order.append(nxt)
-            rest.remove(nxt)
-        pts = order
-    days, base, last_cap = int(first["days"]), int(first["base_cap"]), first["last_cap"]
-    caps = [base] * days
-    if days >= 2 and not pd.isna(last_cap):
-        caps[-1] = int(last_cap)
-    groups, cursor = [], 0
-    for c in caps:
-        groups.append(pts[cursor:cursor + c])
-        cursor += c
-    for r in pts[cursor:]:
-        min(groups, key=len).append(r)
-    out = [(int(first["plan_id"]), d + 1, i + 1, int(r.poi_id), r.poi_name, r.main_tag,
-            _num(r.price), float(r.score), float(r.longitude), float(r.latitude), complete)
-           for d, g in enumerate(groups) for i, r in enumerate(g)]
-    return pd.DataFrame(out, columns=[c.split()[0] for c in ROUTE_SCHEMA.split(", ")])
-
-
-def _run_pick(cands: DataFrame) -> DataFrame:
-    ship_package(cands.sparkSession)
-    cols = ["plan_id", "poi_id", "poi_name", "main_tag", "price", "score", "longitude",
-            "latitude", "target", "max_same_tag", "ticket_limit", "days", "base_cap",
-            "last_cap", "full"]
-    return cands.select(*cols).groupBy("plan_id").applyInPandas(_pick_route, ROUTE_SCHEMA)
+        "plan_id", "plan_city", days.alias("days"), first_named(about, "theme_topics").alias("theme"),
+        first_named(liked, "preference_topics").alias("preference"),
+        *budget_columns(F.col("budget"), days), (pace * days).alias("target"),
+        F.when(days <= 2, TAG_LIMIT_SHORT).otherwise(TAG_LIMIT_LONG).alias("tag_limit")).withColumn(
+        "ticket_limit", F.col("ticket_cap_per_day") * F.col("days"))
+
+
+def scored_places(spark: SparkSession, root: str, wishes: DataFrame) -> DataFrame:
+    """Every wish with the places of its city: quality, fit to both topics, ticket burden."""
+    features = kept(place_features(wide_place_table(spark, root)).where(
+        has_coordinates("latitude", "longitude") & (F.trim("poi_name") != "")))
+    fits = topic_fit_of(features, read_table(spark, root, "theme_words")).groupBy("poi_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "topic"), "fit"))).alias("fits"))
+    places = features.join(fits, "poi_id", "left").select(
+        F.trim("city_name").alias("plan_city"), "poi_id", F.trim("poi_name").alias("poi_name"),
+        F.greatest(F.coalesce("price", F.lit(0.0)), F.lit(0.0)).alias("price"), "longitude", "latitude",
+        F.coalesce(F.try_element_at("tags", F.lit(1)), F.lit(NO_TAG)).alias("main_tag"),
+        "composite_score", "fits")
+
+    def fit(kind: str) -> Column:
+        return F.coalesce(F.try_element_at("fits", F.concat(F.lit(f"{kind}:"), kind)), F.lit(0))
+    burden = F.coalesce(*[F.when(F.col("budget_level") == k, v) for k, v in PRICE_BURDEN.items()])
+    score = F.col("composite_score") + fit("theme") + fit("preference") - burden * F.col("price")
+    return wishes.join(places, "plan_city").select(
+        *WISH, "poi_id", "poi_name", "main_tag", "price", "longitude", "latitude", score.alias("score"))
+
+
+def short_lists(scored: DataFrame) -> DataFrame:
+    """Per wish, the places that any plan could choose, best first, as one array.
+
+    Of places with one name the best stays. Within a tag, a layer holds the
+    places cheaper than all better ones; whatever lies below the first
+    TAG_LIMIT_LONG layers has that many better places at no higher price, which
+    fill the tag's limit or are out of reach whenever it is out of reach itself.
+    """
+    best_first = [F.desc("score"), F.asc("poi_id")]
+    named = Window.partitionBy(*WISH, "poi_name").orderBy(*best_first)
+    left = scored.withColumn("n", F.row_number().over(named)).where("n = 1").withColumn("layer", F.lit(0))
+    for layer in range(1, TAG_LIMIT_LONG + 1):
+        better = Window.partitionBy(*WISH, "main_tag", "layer").orderBy(*best_first).rowsBetween(
+            Window.unboundedPreceding, -1)
+        cheapest = F.min("price").over(better)
+        left = left.withColumn("layer", F.when(
+            (F.col("layer") == 0) & (cheapest.isNull() | (F.col("price") < cheapest)), layer)
+            .otherwise(F.col("layer")))
+    stop = F.struct((-F.col("score")).alias("minus_score"), "poi_id", "poi_name", "main_tag", "price",
+                    "longitude", "latitude")
+    return left.where("layer > 0").groupBy(*WISH).agg(F.sort_array(F.collect_list(stop)).alias("choice"))
+
+
+def chosen_stops(choice: Column) -> Column:
+    """Walk through the short list, taking what the plan's limits still allow."""
+    def step(taken: Column, place: Column) -> Column:
+        same_tag = F.filter(taken["stops"], lambda x: x["main_tag"] == place["main_tag"])
+        fits = ((F.size(taken["stops"]) < F.col("target")) & (F.size(same_tag) < F.col("tag_limit"))
+                & ((place["price"] == 0) | (taken["spent"] + place["price"] <= F.col("ticket_limit"))))
+        return F.when(fits, F.struct(
+            (taken["spent"] + place["price"]).alias("spent"),
+            F.concat(taken["stops"], F.array(place)).alias("stops"))).otherwise(taken)
+    nothing = F.struct(F.lit(0.0).alias("spent"), F.slice(choice, 1, 0).alias("stops"))
+    return F.aggregate(choice, nothing, step, lambda taken: taken["stops"])
+
+
+def nearest_next(stops: Column) -> Column:
+    """Stops in visiting order: from the best one always on to the nearest that is left."""
+    def step(line: Column, k: Column) -> Column:
+        def away(x: Column) -> Column:
+            here = F.element_at(line, k)
+            return haversine_km(here["latitude"], here["longitude"], x["latitude"], x["longitude"])
+        rest = F.transform(F.slice(line, k + 1, F.size(line)),
+                           lambda x: F.struct(away(x).alias("km"), x.alias("stop")))
+        return F.concat(F.slice(line, F.lit(1), k), F.transform(F.array_sort(rest), lambda x: x["stop"]))
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(stops), F.lit(1))), stops, step)
+
+
+def route_stops(spark: SparkSession, root: str) -> DataFrame:
+    """One row per plan and stop. A plan without a known city has none."""
+    settings = kept(plan_settings(spark, root).where("plan_city IS NOT NULL"))
+    lists = short_lists(scored_places(spark, root, settings.select(*WISH).distinct()))
+    chosen = settings.join(lists, WISH).withColumn("stops", chosen_stops(F.col("choice"))).drop("choice")
+    stops = chosen.withColumn("n", F.size("stops")).select(
+        "plan_id", "days", "n", "city_transport_estimate", "cross_transport_estimate",
+        F.posexplode(nearest_next(F.col("stops"))).alias("i", "stop"))
+    per_day = F.ceil(F.col("n") / F.col("days"))
+    return kept(stops.select(
+        "plan_id", (F.floor(F.col("i") / per_day) + 1).cast("int").alias("day_no"),
+        (F.col("i") % per_day + 1).cast("int").alias("stop_no"), "stop.poi_id", "stop.poi_name",
+        "stop.main_tag", "stop.price", (-F.col("stop.minus_score")).alias("score"), "stop.longitude",
+        "stop.latitude", "city_transport_estimate", "cross_transport_estimate"))
 
 
 def transport_for(km: Column, city_est: Column, cross_est: Column) -> tuple[Column, Column]:
@@ -201,52 +182,34 @@ def transport_for(km: Column, city_est: Column, cross_est: Column) -> tuple[Colu
     return mode, cost
 
 
-def route_stops(spark: SparkSession, root: str) -> DataFrame:
-    settings = kept(plan_settings(spark, root))
-    w = wide_place_table(spark, root)
-    tags = tag_array("tag_list")
-    feature = F.trim(F.coalesce("short_feature", F.lit("")))
-    places = w.where(has_coordinates("latitude", "longitude")).select(
-        "poi_id", "poi_name", "city_name", "price", "latitude", "longitude", "comment_score",
-        "comment_count", "heat_score",
-        F.coalesce(F.try_element_at(tags, F.lit(1)), F.when(feature != "", F.substring(feature, 1, 8)),
-                   F.lit("综合")).alias("main_tag"),
-        F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
-                           ("poi_name", "city_name", "province", "region_name", "tag_list",
-                            "short_feature", "sight_level")]).alias("text"))
-    pairs = settings.join(places, F.col("plan_city") == F.trim("city_name"))
-    scored = pairs.withColumn("score", theme_score(F.col("text")))
-    per_plan = Window.partitionBy("plan_id")
-    ranked = (scored.withColumn("_n", F.count(F.lit(1)).over(per_plan))
-              .withColumn("_r", F.row_number().over(per_plan.orderBy(F.desc("score"),
-                                                                     F.asc("poi_id")))))
-    m = F.col("target") * FIRST_PASS_FACTOR + FIRST_PASS_EXTRA
-    first = _run_pick(ranked.where(F.col("_r") <= m).withColumn("full", F.col("_n") <= m))
-    first = kept(first)
-    redo = first.where(~F.col("complete")).select("plan_id").distinct()
-    second = _run_pick(ranked.join(redo, "plan_id", "left_semi").withColumn("full", F.lit(True)))
-    stops = first.where("complete").unionByName(second)
-    return stops.join(settings.select("plan_id", "city_transport_estimate",
-                                      "cross_transport_estimate"), "plan_id")
-
-
 def route_planning(spark: SparkSession, root: str) -> DataFrame:
-    """Per plan, its chosen places by day in visiting order, with the leg to each stop."""
+    """Per plan, its places by day in visiting order, with the leg to each stop.
+
+    The last stop of a day also has the leg back to where the day began.
+    """
     stops = route_stops(spark, root)
     day = Window.partitionBy("plan_id", "day_no").orderBy("stop_no")
-    km = F.hypot(F.col("longitude") - F.lag("longitude").over(day),
-                 F.col("latitude") - F.lag("latitude").over(day)) * KM_PER_DEGREE
-    mode, cost = transport_for(km, F.col("city_transport_estimate"),
-                               F.col("cross_transport_estimate"))
-    period = F.element_at(F.array(*[F.lit(p) for p, _ in PERIODS]),
-                          F.least(F.col("stop_no"), F.lit(len(PERIODS))))
-    window = F.element_at(F.array(*[F.lit(t) for _, t in PERIODS]),
-                          F.least(F.col("stop_no"), F.lit(len(PERIODS))))
-    return stops.select(
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def leg(name: str, lat: Column, lon: Column, there: Column) -> list[Column]:
+        km = F.when(there, haversine_km(lat, lon, "latitude", "longitude"))
+        mode, cost = transport_for(km, F.col("city_transport_estimate"), F.col("cross_transport_estimate"))
+        return [F.round(km, 3).alias(f"{name}_km"), F.when(km.isNotNull(), mode).alias(f"{name}_mode"),
+                F.when(km.isNotNull(), F.round(cost, 2)).alias(f"{name}_estimate")]
+    before = leg("leg", F.col("from_lat"), F.col("from_lon"), F.col("stop_no") > 1)
+    back = leg("return", F.col("start_lat"), F.col("start_lon"),
+               (F.col("stop_no") == F.col("last_stop")) & (F.col("last_stop") > 1))
+    placed = (stops.withColumn("from_lat", F.lag("latitude").over(day))
+              .withColumn("from_lon", F.lag("longitude").over(day))
+              .withColumn("start_lat", F.first("latitude").over(whole_day))
+              .withColumn("start_lon", F.first("longitude").over(whole_day))
+              .withColumn("last_stop", F.max("stop_no").over(whole_day)))
+    slot = F.element_at(F.array(*[F.struct(F.lit(p).alias("period"), F.lit(t).alias("time_text"))
+                                  for p, t in PERIODS]), F.least("stop_no", F.lit(len(PERIODS))))
+    return placed.select(
         "plan_id", "day_no", "stop_no", "poi_id", "poi_name", "main_tag", "price",
-        F.round("score", 4).alias("score"), period.alias("period"), window.alias("time_text"),
-        F.round(km, 3).alias("leg_km"), F.when(km.isNotNull(), mode).alias("leg_mode"),
-        F.when(km.isNotNull(), F.round(cost, 2)).alias("leg_estimate"))
+        F.round("score", 4).alias("score"), slot["period"].alias("period"),
+        slot["time_text"].alias("time_text"), *before, *back)
 
 
 # Meal slots: type and time.
@@ -265,9 +228,11 @@ def nested_day_plans(spark: SparkSession, root: str) -> DataFrame:
     days = r.groupBy("plan_id", "day_no").agg(
         F.sort_array(F.collect_list(F.struct(
             "stop_no", "time_text", "poi_name", "main_tag", "price"))).alias("schedule"),
-        F.sort_array(F.collect_list(F.when(F.col("leg_mode").isNotNull(), F.struct(
-            "stop_no", F.col("leg_mode").alias("mode"), F.col("poi_name").alias("to"),
-            F.col("leg_estimate").alias("estimate"))))).alias("transport"))
+        F.sort_array(F.flatten(F.collect_list(F.array_compact(F.array(*[
+            F.when(F.col(f"{leg}_mode").isNotNull(), F.struct(
+                (F.col("stop_no") + later).alias("leg_no"), F.col(f"{leg}_mode").alias("mode"),
+                F.col(f"{leg}_estimate").alias("estimate")))
+            for leg, later in (("leg", 0), ("return", 1))]))))).alias("transport"))
     days = days.join(settings, "plan_id")
     meals = F.array(*[F.struct(F.lit(m).alias("meal_type"), F.lit(t).alias("time"),
                                F.col(f"{e}_estimate").alias("estimate"))

@@ -1,34 +1,10 @@
--- needs: place_forecast, city_flow_stats, wide_places
-WITH r AS (SELECT poi_id, max(precipitation) AS rain FROM place_forecast GROUP BY poi_id),
-j AS (
-    SELECT r.poi_id, w.city_name, r.rain, coalesce(w.tag_list, '') AS tags,
-           coalesce(w.short_feature, '') AS feature, coalesce(w.heat_score, 0) AS heat,
-           CASE WHEN trim(w.distance_level) IN ('0-5km', '步行可达') THEN '市中心'
-                WHEN trim(w.distance_level) IN ('5-10km', '10-20km', '城区周边') THEN '近郊'
-                WHEN trim(w.distance_level) IN ('20-50km', '50km+', '50km以上', '城市外延', '跨城目的地') THEN '远郊'
-                ELSE '未知距离' END AS dist,
-           coalesce(c.rain_drop_ratio, 0) AS city_rain
-    FROM r JOIN wide_places w ON w.poi_id = r.poi_id
-    LEFT JOIN city_flow_stats c ON c.city_name = w.city_name),
-k AS (
-    SELECT *, (contains(tags, '博物馆') OR contains(tags, '展馆') OR contains(tags, '古镇') OR contains(tags, '街区')
-               OR contains(tags, '美食') OR contains(tags, '文化') OR contains(feature, '博物馆') OR contains(feature, '展馆')
-               OR contains(feature, '古镇') OR contains(feature, '街区') OR contains(feature, '美食')
-               OR contains(feature, '文化')) AS indoor,
-              (rain >= 10 OR city_rain >= 0.55) AS wet
-    FROM j)
-SELECT poi_id, city_name, rain AS max_forecast_rain,
-       CASE WHEN contains(tags, '夜游') THEN '建议 17:00 后进入核心游览时段，白天安排周边轻量行程'
-            WHEN heat >= 7.5 OR dist = '市中心' THEN '建议 09:30 前入场，中午后切换到室内或街区型活动'
-            WHEN dist = '远郊' THEN '建议上午整块安排，避免下午返程拥堵'
-            ELSE '建议上午优先游览热门点位，下午安排拍照、休闲或餐饮' END AS visit_window,
-       CASE WHEN wet AND indoor THEN '雨天仍可保留主行程，但建议压缩户外停留时间，把拍照和步行段改到雨势较弱时段。'
-            WHEN wet THEN '遇到降水建议准备室内替代路线，优先切换到展馆、商圈或餐饮街区，避免长时间户外排队。'
-            WHEN indoor THEN '小雨条件下可正常出行，建议备伞并把核心参观点放在前半程。'
-            ELSE '当前降水压力不大，可以正常安排户外游览，但热门景点仍建议错峰。' END AS rain_plan,
-       CASE WHEN contains(tags, '亲子') THEN '更适合亲子家庭、轻松节奏出游人群。'
-            WHEN contains(tags, '夜游') THEN '适合年轻游客、周末打卡和夜间社交出行。'
-            WHEN contains(tags, '历史') OR contains(tags, '人文') THEN '适合文化体验、慢游和讲解导览型游客。'
-            WHEN contains(tags, '山水') OR contains(tags, '自然') THEN '适合摄影、休闲观景和周边短途游客。'
-            ELSE '适合作为城市出行中的通用候选景点，根据节假日和天气灵活调整。' END AS audience
-FROM k
+-- needs: place_forecast, wide_places
+SELECT r.poi_id, w.city_name, r.rain AS max_forecast_rain,
+       CASE WHEN w.is_night_tour = 1 THEN '天黑后去' WHEN w.heat_score >= 7 THEN '开门就去'
+            ELSE '全天可去' END AS visit_window,
+       CASE WHEN r.rain >= 10 AND contains(coalesce(w.tag_list, ''), '馆') THEN '室内参观'
+            WHEN r.rain >= 10 THEN '改天再去' WHEN r.rain > 0 THEN '带伞' ELSE '无需准备' END AS rain_plan,
+       CASE WHEN w.is_kid = 1 THEN '带孩子的家庭' WHEN w.is_night_tour = 1 THEN '晚上出门的人'
+            WHEN w.is_free = 1 THEN '预算少的人' ELSE '所有人' END AS audience
+FROM (SELECT poi_id, max(precipitation) AS rain FROM place_forecast GROUP BY poi_id) r
+JOIN wide_places w ON w.poi_id = r.poi_id

@@ -37,6 +37,25 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+BYTE_ORDER_MARK = "\ufeff"   # tells spreadsheet programs that a file is UTF-8
+ROWS_PER_FILE = 1_000_000   # a file with line breaks in its values is read by one task
+
+
+def csv_exported(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as header CSV files with a byte-order mark, read back with its own types.
+
+    Quotes, separators, line breaks and outer white space of values survive; an
+    empty text comes back as NULL, since CSV has no other sign for it.
+    """
+    first, *others = df.columns
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+    (df.toDF(BYTE_ORDER_MARK + first, *others).write.mode("overwrite").options(**exact)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
+    return df.sparkSession.read.options(**exact).option("multiLine", True).option(
+        "lineSep", "\n").schema(df.schema).csv(path)
+
+
 def json_document(df: DataFrame, column: str = "payload") -> DataFrame:
     """All rows of ``df`` as one JSON array document in a one-row table.
 

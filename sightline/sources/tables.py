@@ -58,9 +58,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "plan_items": _schema(
         ("item_id", _L), ("plan_id", _L), ("day_no", _I), ("item_time", _S), ("item_type", _S),
         ("title", _S), ("location", _S), ("note", _S), ("source", _S), ("created_at", _TS)),
+    "theme_words": _schema(("word_id", _L), ("kind", _S), ("topic", _S), ("word", _S), ("effect", _I)),
+    "plan_requests": _schema(
+        ("plan_id", _L), ("theme", _S), ("preference", _S), ("place_name", _S), ("mode", _S)),
 }
 
-RAW_TABLES = tuple(SCHEMAS)
+# Exports of the operational systems, whose arrival a refresh audits. The word
+# list is kept by hand, and requests are written by the plans' own page.
+RAW_TABLES = tuple(t for t in SCHEMAS if t not in ("theme_words", "plan_requests"))
 
 
 def table_path(root: str, name: str) -> str:

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from sightline.session import build_session
-from sightline.sources.tables import RAW_TABLES
+from sightline.sources.tables import SCHEMAS
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -38,7 +38,7 @@ def duck():
     def get(root: str):
         if root not in conns:
             con = duckdb.connect()
-            for t in RAW_TABLES:
+            for t in SCHEMAS:
                 con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
             conns[root] = con
         return conns[root]

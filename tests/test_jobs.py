@@ -130,6 +130,10 @@ def test_routes_respect_days_and_tag_caps(spark):
     assert j.where(F.col("n") != F.col("d")).count() == 0
     assert j.where(F.col("n") > F.col("target")).count() == 0
     assert j.where(F.col("last_day") > F.col("days")).count() == 0
+    spent = stops.groupBy("plan_id").agg(F.sum("price").alias("spent")).join(settings, "plan_id")
+    assert spent.where(F.col("spent") > F.col("ticket_limit") + 1e-6).count() == 0
+    tags = stops.groupBy("plan_id", "main_tag").count().join(settings, "plan_id")
+    assert tags.where(F.col("count") > F.col("tag_limit")).count() == 0
     items = routes.plan_flatten(spark, SMALL)
     assert items.where(~F.col("item_time").rlike("^[0-2][0-9]:[0-5][0-9]$")).count() == 0
 
