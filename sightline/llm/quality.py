@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.corpus import (
-    bound, number_array, read_corpus, rows_with, window_hashes, word_array, word_hashes)
+    bound, read_corpus, rows_with, stored, window_hashes, word_array, word_hashes)
+from sightline.operators.joins import sized_broadcast
 
-BUCKETS = 10_000          # hashed n-gram classes
+MIN_BUCKETS = 1 << 20     # hashed n-gram classes for up to ``FEW_DOCS`` documents
+FEW_DOCS = 10_000
 TRUSTED_DOCS = 50_000     # at most so many labelled documents form the trusted side
-MIN_SCORE = -0.05         # mean log ratio per n-gram below which a document goes
+BLOCK = 1 << 12           # weights of so many neighbouring buckets are stored as one row
+MIN_SCORE = -0.5          # mean log ratio per n-gram below which a document goes
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -28,50 +31,68 @@ def hashed_ngrams(df: DataFrame) -> DataFrame:
     return window_hashes(hashed, "single", 2, "pairs")
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
-    """Ids of documents labelled good and not toxic: all, or ``limit`` of them by hash order."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of documents labelled good and not toxic: all, or ``TRUSTED_DOCS`` by hash order."""
     return (labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
                           & F.col("doc_id").isNotNull())
-            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+            .limit(TRUSTED_DOCS))
 
 
-def ngram_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
-                  limit: int = TRUSTED_DOCS) -> list[float]:
+def bucket_count(n_docs: int) -> int:
+    """A power of two that grows with the square root of the corpus, as its vocabulary does."""
+    wanted = MIN_BUCKETS * math.sqrt(max(n_docs / FEW_DOCS, 1))
+    return 1 << math.ceil(math.log2(wanted))
+
+
+def ngram_weights(docs: DataFrame, labels: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per bucket, log of its share in trusted documents over its share in all documents.
 
     Both shares are smoothed by one count per bucket. Without any trusted
-    document all weights are 0. The result has ``buckets`` numbers at any
-    corpus size; counting combines rows before the shuffle.
+    document all weights are 0. The result is a stored table (block, buckets,
+    weights) with the weights of ``BLOCK`` neighbouring buckets in a row, which
+    takes four bytes a bucket; counting combines rows before the shuffle.
     """
-    trusted = F.broadcast(trusted_ids(labels, limit).select(
-        F.col("doc_id").alias("trusted_id")))
+    spark = docs.sparkSession
+    buckets = buckets or bucket_count(docs.count())
+    trusted = sized_broadcast(trusted_ids(labels).select(F.col("doc_id").alias("trusted_id")))
     grams = hashed_ngrams(docs.select("doc_id", word_array(docs["text"]).alias("words")))
-    counts = (
+    seen = (
         grams.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
+        .select(F.col("trusted_id").isNotNull().cast("long").alias("good"),
                 F.explode_outer(F.concat("single", "pairs")).alias("gram"))
         .filter("gram IS NOT NULL")
-        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("trusted").alias("good"))
-        .collect())
-    all_n = sum(r["n"] for r in counts) + buckets
-    good_n = sum(r["good"] for r in counts) + buckets
-    if good_n == buckets:
-        return [0.0] * buckets
-    weights = [math.log(all_n / good_n)] * buckets
-    for r in counts:
-        weights[r["bucket"]] = math.log((r["good"] + 1) / good_n) - math.log((r["n"] + 1) / all_n)
-    return weights
-
-
-def mean_log_ratio(weights: list[float]) -> Column:
-    """Mean n-gram weight of a document with ``single`` and ``pairs``; 0 without words."""
-    table = number_array(weights)
-    total = lambda grams: F.aggregate(
-        grams, F.lit(0.0),
-        lambda acc, g: acc + F.get(table, F.pmod(g, F.lit(len(weights))).cast("int")))
-    return ((total(F.col("single")) + total(F.col("pairs")))
-            / F.greatest(F.size("single") + F.size("pairs"), F.lit(1)))
+        .select(F.pmod("gram", F.lit(buckets)).alias("bucket"), F.lit(1).cast("long").alias("n"),
+                "good"))
+    unseen = spark.range(buckets).select(
+        F.col("id").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in ("n", "good")])
+    counts = stored(seen.unionByName(unseen).groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good")), "ngram-counts")
+    all_n, good_n = counts.agg(F.sum("n"), F.sum("good")).first()
+    weight = (F.log((F.col("good") + 1) / (good_n + buckets))
+              - F.log((F.col("n") + 1) / (all_n + buckets))) if good_n else F.lit(0.0)
+    in_block = F.struct((F.col("bucket") % BLOCK).alias("at"), weight.cast("float").alias("weight"))
+    return stored(
+        counts.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block"))
+        .agg(F.sort_array(F.collect_list(in_block))["weight"].alias("weights"))
+        .select("block", F.lit(buckets).cast("long").alias("buckets"), "weights"), "ngram-weights")
+
+
+def with_mean_weight(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Distinct rows of ``texts`` with ``score``, the mean weight of ``grams``; 0 without any.
+
+    N-grams are looked up where they are made, and only one row per text and
+    task is shuffled. Equal texts add equal terms, which leaves their mean.
+    """
+    buckets = weights.select("buckets").first()[0]
+    keys = [c for c in texts.columns if c != "grams"]
+    bucket = F.pmod("gram", F.lit(buckets))
+    return (texts.select(*keys, F.explode_outer("grams").alias("gram"))
+            .select(*keys, F.shiftright(bucket, BLOCK.bit_length() - 1).alias("block"),
+                    bucket.bitwiseAND(F.lit(BLOCK - 1)).cast("int").alias("at"))
+            .join(F.broadcast(weights.select("block", "weights")), "block", "left")
+            .groupBy(*keys).agg(F.coalesce(F.avg(F.get("weights", F.col("at"))), F.lit(0.0))
+                                .alias("score")))
 
 
 def repeated_words(windows: Column) -> Column:
@@ -94,26 +115,29 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
 
-def scored(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -> DataFrame:
+def scored(docs: DataFrame, weights: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` as struct ``row`` with the counts, the score and the verdict ``kept``.
 
     A document fails the base rules with fewer than 50 words, or when more than
     half of its words lie in repeated three-word windows. NULL and empty texts
     have no words and fail. Repeated rows are judged alike.
     """
-    text = F.coalesce(F.col("row.text"), F.lit(""))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    text_id = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = hashed_ngrams(rows_with(docs, words=word_array(docs["text"])))
+    split = hashed_ngrams(docs.select("text", word_array(docs["text"]).alias("words")))
     counted = window_hashes(split, "single", 3, "triples").select(
-        "row", F.size("words").cast("long").alias("n_words"),
+        F.xxhash64(text).alias("text_id"), F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
         .alias("n_dup_lines"),
         repeated_words(F.col("triples")).cast("long").alias("n_repeat_words"),
-        mean_log_ratio(weights).alias("score"))
+        F.concat("single", "pairs").alias("grams"))
+    judged = stored(with_mean_weight(counted, weights), "text-scores")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.withColumn("base_failed", failed)
+    return (rows_with(docs, text_id=text_id).join(sized_broadcast(judged), "text_id")
+            .drop("text_id").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
 
 

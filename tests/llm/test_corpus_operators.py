@@ -55,6 +55,19 @@ def test_quality_counts_and_verdicts(spark, documents):
     assert quality.keep_good(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_rare_telling_words_count_in_a_large_vocabulary(spark, documents):
+    # Texts and labels are made up: random words, the last documents from a small list of their own.
+    rng = random.Random(2)
+    common, telling = (words(rng, n, letters).split() for n, letters in (
+        (40_000, "abcdefghijklmnop"), (200, "qrstuvwxyz")))
+    texts = [" ".join(rng.choices(common, k=200)) for _ in range(2000)]
+    texts += [" ".join(rng.choices(telling, k=200)) for _ in range(2)]
+    labels = spark.createDataFrame([(i, int(i < 2000), 0) for i in range(len(texts))],
+                                   "doc_id long, quality int, toxic int")
+    good = quality.keep_good(documents(enumerate(texts)), labels)
+    assert {r["doc_id"] for r in good.select("doc_id").collect()} == set(range(2000))
+
+
 def test_encoding_equals_the_library():
     from tokenizers import Tokenizer
 
