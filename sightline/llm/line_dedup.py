@@ -1,6 +1,7 @@
 """Removing lines that an earlier document already has, typing differences included.
 
-Two lines are the same when at most ``EDITS`` character edits separate them.
+Two lines are the same when they are equal or, from ``MIN_CHARS`` characters
+on, when at most ``EDITS`` character edits separate them.
 A line is cut into ``EDITS`` + 1 segments. A line within the edit limit must
 contain one of the segments unchanged, near the same place, so an index of
 segments finds every candidate, and the bounded edit distance confirms it.
@@ -16,7 +17,7 @@ from sightline.llm.corpus import read_corpus, rows_with, stored
 from sightline.operators.joins import sized_broadcast
 
 EDITS = 2
-MIN_CHARS = 40     # shorter lines repeat by chance and are left alone
+MIN_CHARS = 40     # in shorter lines an edit may change the meaning; only equal ones are repeats
 
 
 def _segment(length: int | Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -83,21 +84,30 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS,
     """(doc_id, line_no) of every line that has an equal or similar one earlier.
 
     Order is by document id, then by line number. Of each class of linked
-    lines the earliest stays.
+    lines the earliest stays. Lines shorter than ``min_chars`` are compared
+    for equality only, and go when an earlier document has them: within one
+    document a short line may belong where it is. Blank lines part paragraphs
+    and are no repeats.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.length(F.trim("line")) >= min_chars)
+    lines = lines.filter(F.trim("line") != "")
     place = F.struct("doc_id", "line_no")
     key = F.xxhash64("line")
-    places = stored(lines.select("doc_id", "line_no", key.alias("line_id")), "line-places")
-    texts = stored(lines.groupBy(key.alias("line_id")).agg(F.min("line").alias("line")),
+    short = F.length(F.trim("line")) < min_chars
+    places = stored(lines.select("doc_id", "line_no", key.alias("line_id"), short.alias("short")),
+                    "line-places")
+    texts = stored(lines.filter(~short)
+                   .groupBy(key.alias("line_id")).agg(F.min("line").alias("line")),
                    "line-classes")
-    classes = components(similar_lines(texts, edits))
-    grouped = places.join(classes.withColumnRenamed("id", "line_id"), "line_id", "left").select(
-        "doc_id", "line_no", F.coalesce("component", "line_id").alias("line_class"))
-    first = grouped.groupBy("line_class").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return (grouped.join(first, "line_class").filter(place != F.col("first"))
+    classes = stored(components(similar_lines(texts, edits)), "similar-lines")
+    grouped = places.join(sized_broadcast(classes.withColumnRenamed("id", "line_id")),
+                          "line_id", "left").select(
+        "doc_id", "line_no", "short", F.coalesce("component", "line_id").alias("line_class"))
+    first = stored(grouped.groupBy("line_class").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "first-lines")
+    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    return (grouped.join(sized_broadcast(first), "line_class")
+            .filter(F.when(F.col("short"), elsewhere).otherwise(place != F.col("first")))
             .select("doc_id", "line_no"))
 
 

@@ -174,6 +174,15 @@ def test_repeated_lines_go_but_the_first_stays(documents):
     assert got == {1: f"first\n{line}", 2: "own text", 3: "", 4: None, 5: "short\nshort"}
 
 
+def test_short_lines_of_earlier_documents_go(documents):
+    docs = documents([(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."),
+                      (3, "All rights reserved!\nthird")])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs)
+           .select("row.doc_id", "text").collect()}
+    assert got == {1: "All rights reserved.\n\nfirst", 2: "second\n",
+                   3: "All rights reserved!\nthird"}
+
+
 def test_rebalancing_moves_few_slots_and_evens_shards():
     load = np.random.default_rng(5).integers(0, 1000, 4096).tolist()
     before = sharding.even_map()
