@@ -4,7 +4,8 @@ Words become a template: numbers, names inside a sentence and units of measure
 are replaced by typed placeholders. Windows of template words are hash-joined
 with those of the benchmark. The original words behind the placeholders must
 then map one to one between question and document, as they do when a question
-was merely given new values.
+was merely given new values. Windows of the plain lower-case words are looked up
+as well, so an exact copy is found whatever its words would become.
 """
 
 from __future__ import annotations
@@ -40,26 +41,43 @@ def template_word(word: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``texts`` (words, ...) with ``template`` and the hash of each of its windows in ``windows``."""
-    shaped = texts.withColumn("template", F.transform("words", template_word))
-    return window_hashes(shaped, "template", size, "windows")
+    """``texts`` (words, ...) with ``template`` and the hashes of its windows.
+
+    ``windows`` has one hash per window of the template, ``plain_windows`` one per
+    window of the words themselves.
+    """
+    shaped = texts.withColumn("template", F.transform("words", template_word)).withColumn(
+        "plain", F.transform("words", lambda w: F.xxhash64(F.translate(w, NAME_MARK, ""))))
+    return window_hashes(window_hashes(shaped, "template", size, "windows"),
+                         "plain", size, "plain_windows")
 
 
 def question_windows(questions: DataFrame, size: int) -> DataFrame:
-    """(item_id, hash, item_at, item_words, item_windows) of questions with ``words``.
+    """(item_id, hash, item_at, telling, item_windows, item_words) of questions with ``words``.
 
-    ``item_words`` is NULL for windows without placeholders. Windows in which
-    placeholders outnumber plain words say nothing and are left out.
+    Every window is listed with its plain words, ``item_words`` being NULL, and
+    those with placeholders also as a template. A template in which
+    placeholders outnumber plain words says nothing and is left out; ``telling``
+    is false for such a window. ``item_windows`` counts all windows of a
+    question and the telling ones.
     """
     slots = lambda w: F.size(F.filter(w, lambda t: t.isin(NAME, NUMBER, UNIT)))
     rows = template_windows(questions, size).select(
-        "item_id", "words", "template", F.posexplode_outer("windows").alias("item_at", "hash"))
+        "item_id", "words", "template",
+        F.posexplode_outer(F.arrays_zip("windows", "plain_windows")).alias("item_at", "hashes"))
     part = lambda c: F.slice(c, F.col("item_at") + 1, F.lit(size))
-    rows = rows.withColumn("slots", slots(part("template"))).filter(F.col("slots") * 2 <= size)
-    total = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
-    return rows.join(F.broadcast(total), "item_id").select(
-        "item_id", "hash", "item_at", "item_windows",
-        F.when(F.col("slots") > 0, part("words")).alias("item_words"))
+    rows = rows.withColumn("slots", slots(part("template"))).withColumn(
+        "telling", F.col("slots") * 2 <= size)
+    total = rows.groupBy("item_id").agg(F.struct(
+        F.count(F.lit(1)).alias("every"), F.count_if("telling").alias("telling"))
+        .alias("item_windows"))
+    rows = rows.join(F.broadcast(total), "item_id")
+    columns = ["item_id", "item_at", "telling", "item_windows"]
+    return rows.select(
+        F.col("hashes.plain_windows").alias("hash"), *columns,
+        F.lit(None).cast("array<string>").alias("item_words")).unionByName(
+        rows.filter("telling AND slots > 0").select(
+            F.col("hashes.windows").alias("hash"), *columns, part("words").alias("item_words")))
 
 
 def consistent_hits(docs: DataFrame, hits: DataFrame, size: int) -> DataFrame:
@@ -88,6 +106,7 @@ def consistent_hits(docs: DataFrame, hits: DataFrame, size: int) -> DataFrame:
                   & (F.size("slots") == F.size(F.array_distinct("slots.doc_words"))))
     return occurrence.filter(one_to_one).select(
         "doc_id", "item_id", "item_windows", F.explode("places").alias("item_at"),
+        F.lit(True).alias("telling"),
         F.exists("slots", lambda s: s["item_words"] != s["doc_words"]).alias("new_values"))
 
 
@@ -95,29 +114,38 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, new_values) for every question found in a document.
 
-    Questions with fewer words than ``size`` are looked up whole; those of
-    placeholders only are not looked for. NULL and empty texts match nothing,
-    and rows that share an id count as one document.
+    Questions with fewer words than ``size`` are looked up whole. ``coverage`` is
+    the share of windows found, of all or of those that are telling as
+    templates, whichever is higher. NULL and empty texts match nothing, and
+    rows that share an id count as one document.
     """
     questions = stored(benchmark.select("item_id", marked_words(F.col("text")).alias("words"))
                        .filter(F.size("words") > 0).distinct(), "questions")
     length = F.least(F.size("words"), F.lit(size))
     words = docs.select("doc_id", marked_words(F.col("text")).alias("words"))
     found = docs.sparkSession.createDataFrame(
-        [], "doc_id long, item_id long, item_windows long, item_at int, new_values boolean")
+        [], "doc_id long, item_id long, item_windows struct<every: long, telling: long>, "
+            "item_at int, telling boolean, new_values boolean")
     for n in [r[0] for r in questions.select(length).distinct().collect()]:   # at most ``size``
         index = stored(question_windows(questions.filter(length == n), n), "question-windows")
         windows = template_windows(words, n).select(
-            "doc_id", F.posexplode_outer("windows").alias("at", "hash"))
+            "doc_id", F.posexplode_outer(F.arrays_zip("windows", "plain_windows"))
+            .alias("at", "hashes")).select(
+            "doc_id", "at", F.explode_outer(F.array("hashes.windows", "hashes.plain_windows"))
+            .alias("hash"))
         hits = stored(windows.join(sized_broadcast(index), "hash").drop("hash"), "window-hits")
         plain, shaped = hits.filter("item_words IS NULL"), hits.filter("item_words IS NOT NULL")
         found = found.unionByName(plain.select(
-            "doc_id", "item_id", "item_windows", "item_at", F.lit(False).alias("new_values")))
+            "doc_id", "item_id", "item_windows", "item_at", "telling",
+            F.lit(False).alias("new_values")))
         if not shaped.isEmpty():
             found = found.unionByName(consistent_hits(docs, shaped, n))
+    share = lambda places, total: F.size(F.collect_set(places)) / F.nullif(total, F.lit(0))
     return (found.groupBy("doc_id", "item_id", "item_windows")
-            .agg(F.count_distinct("item_at").alias("n"), F.max("new_values").alias("new_values"))
-            .withColumn("coverage", F.col("n") / F.col("item_windows"))
+            .agg(F.greatest(
+                share(F.col("item_at"), F.col("item_windows.every")),
+                share(F.when(F.col("telling"), F.col("item_at")), F.col("item_windows.telling")))
+                .alias("coverage"), F.max("new_values").alias("new_values"))
             .filter(F.col("coverage") >= min_coverage)
             .select("doc_id", "item_id", "coverage", "new_values"))
 

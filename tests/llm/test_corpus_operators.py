@@ -245,6 +245,19 @@ def test_questions_with_new_values_are_found(spark, documents):
     assert got == {1: False, 2: True}
 
 
+def test_exact_copies_of_number_heavy_and_short_questions_are_found(spark, documents):
+    # The questions are made up for this test.
+    items = spark.createDataFrame([
+        (1, "Compute 12 + 35 * 7"), (2, "Name the largest lake in Africa"),
+        (3, "Add 4 8 15 16 23 42 and 99 then 7 11 13 17 19")], "item_id long, text string")
+    docs = documents([(1, "as follows: Compute 12 + 35 * 7"), (2, "Compute 12 + 35 * 8"),
+                      (3, "he said Name the largest lake in Africa"),
+                      (4, "Add 4 8 15 16 23 42 and 99 then 7 11 13 17 19")])
+    got = {(r["doc_id"], r["item_id"], r["coverage"], r["new_values"])
+           for r in decontaminate.contaminated(docs, items).collect()}
+    assert got == {(1, 1, 1.0, False), (3, 2, 1.0, False), (4, 3, 1.0, False)}
+
+
 def test_personal_data_patterns_and_learned_spans(documents):
     rng = random.Random(7)
     rows = [(i, f"{words(rng, 20)} +1 ({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)} "
