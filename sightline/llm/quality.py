@@ -19,7 +19,6 @@ from sightline.operators.joins import sized_broadcast
 
 MIN_BUCKETS = 1 << 20     # hashed n-gram classes for up to ``FEW_DOCS`` documents
 FEW_DOCS = 10_000
-TRUSTED_DOCS = 50_000     # at most so many labelled documents form the trusted side
 BLOCK = 1 << 12           # weights of so many neighbouring buckets are stored as one row
 MIN_SCORE = -0.5          # mean log ratio per n-gram below which a document goes
 SYMBOLS = r"[#*$%&|<>]"
@@ -32,11 +31,10 @@ def hashed_ngrams(df: DataFrame) -> DataFrame:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of documents labelled good and not toxic: all, or ``TRUSTED_DOCS`` by hash order."""
+    """Ids of all documents labelled good and not toxic."""
     return (labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
                           & F.col("doc_id").isNotNull())
-            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(TRUSTED_DOCS))
+            .select("doc_id").distinct())
 
 
 def bucket_count(n_docs: int) -> int:

@@ -68,6 +68,11 @@ def test_rare_telling_words_count_in_a_large_vocabulary(spark, documents):
     assert {r["doc_id"] for r in good.select("doc_id").collect()} == set(range(2000))
 
 
+def test_every_trusted_document_counts(spark):
+    labels = spark.range(60_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    assert quality.trusted_ids(labels).count() == 60_000
+
+
 def test_encoding_equals_the_library():
     from tokenizers import Tokenizer
 
