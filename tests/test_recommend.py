@@ -10,6 +10,7 @@ from sightline.operators.topk import top_n_per_group
 from sightline.plans import recommend
 from sightline.plans.features import place_features
 from sightline.plans.places import wide_place_table
+from sightline.plans.ratings import ratings_of
 
 from conftest import data_root
 
@@ -65,6 +66,24 @@ def test_every_active_user_gets_blended_places(spark):
     assert short.count() == 0
 
 
+def test_model_scores_all_unrated_places_of_the_anchors_city(spark):
+    root = data_root("sf0.01")
+    city = {r[0]: r[1] for r in place_features(wide_place_table(spark, root)).select(
+        "poi_id", "city_name").collect() if r[1]}
+    rated = {}
+    for r in ratings_of(spark, root).collect():
+        rated.setdefault(r["user_id"], set()).add(r["poi_id"])
+    known = set().union(*rated.values())
+    want = {}
+    for user, place in recommend.anchors(spark, root).collect():
+        if user in rated and place in city:
+            left = {p for p in known - rated[user] - {place} if city.get(p) == city[place]}
+            want |= {(user, mode): min(len(left), 8) for mode in recommend.MODEL_BLEND if left}
+    got = recommend.als_blend_recommend(spark, root).where("origin = 'model'").groupBy(
+        "user_id", "mode").count().collect()
+    assert {(r[0], r[1]): r[2] for r in got} == want and want
+
+
 def test_default_places_are_ranked_without_gaps(spark):
     rows = recommend.default_recommendations(spark, data_root("sf0.01")).collect()
     for mode in recommend.MODES:
