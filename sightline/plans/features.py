@@ -1,17 +1,19 @@
 """Features of every place that recommenders and the route planner read.
 
 All of them depend on one place only, so they are narrow maps over the wide
-place table: no shuffle beyond the one that ranks places within a province.
+place table: no shuffle beyond the sort that ranks places within a province.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.clean import distance_class, tag_array
 from sightline.functions.scores import clamp01, composite_score, quality_score
 from sightline.operators.joins import sized_broadcast
+from sightline.operators.storage import kept
+from sightline.operators.topk import rank_all
 from sightline.plans.places import wide_place_table
 from sightline.sources.tables import read_table
 
@@ -76,11 +78,14 @@ def place_text_features(spark: SparkSession, root: str) -> DataFrame:
 
 def place_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality, appeal and composite score of every place, and its position in its province."""
-    position = F.row_number().over(
-        Window.partitionBy("province").orderBy(F.desc("composite_score"), F.asc("poi_id")))
-    return place_features(wide_place_table(spark, root)).select(
-        "poi_id", "province", "quality_score", "appeal_score", "composite_score",
-        F.when(F.col("province").isNotNull(), position).cast("long").alias("province_rank"))
+    scores = place_features(wide_place_table(spark, root)).select(
+        "poi_id", "province", "quality_score", "appeal_score", "composite_score")
+    # One distributed sort over all places; a province's ranks start after those before it.
+    ranked = kept(rank_all(scores, [
+        F.asc("province"), F.desc("composite_score"), F.asc("poi_id")], "position", "bigint"))
+    starts = ranked.groupBy("province").agg(F.min("position").alias("start"))
+    return ranked.join(F.broadcast(starts), "province", "left").select(
+        *scores.columns, (F.col("position") - F.col("start") + 1).alias("province_rank"))
 
 
 def topic_words(words: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline.operators import blocks
 from sightline.operators.topk import top_n_per_group
 from sightline.plans import recommend
-from sightline.plans.features import place_features
+from sightline.plans.features import place_features, place_scores
 from sightline.plans.places import wide_place_table
 from sightline.plans.ratings import ratings_of
 
@@ -90,3 +90,13 @@ def test_default_places_are_ranked_without_gaps(spark):
         mine = sorted((r["default_rank"], -r["best_score"]) for r in rows if r["mode"] == mode)
         assert [k for k, _ in mine] == list(range(1, len(mine) + 1))
         assert [s for _, s in mine] == sorted(s for _, s in mine)
+
+
+def test_province_ranks_need_no_task_per_province(spark):
+    scores = place_scores(spark, data_root("sf0.01"))
+    assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()
+    rows = [r for r in scores.collect() if r["province"] is not None]
+    for province in {r["province"] for r in rows}:
+        mine = sorted((r for r in rows if r["province"] == province),
+                      key=lambda r: (-r["composite_score"], r["poi_id"]))
+        assert [r["province_rank"] for r in mine] == list(range(1, len(mine) + 1))
