@@ -89,23 +89,27 @@ def cluster_sums(cells: np.ndarray, nearest: np.ndarray, clusters: int) -> np.nd
     return np.column_stack([np.stack([cells[m].sum(axis=0) for m in members]), members.sum(axis=1)])
 
 
-def distances(shards: RDD, centroids: np.ndarray, width: int, parts: int) -> RDD:
+def distances(shards: RDD, centroids: np.ndarray, width: int) -> RDD:
     """(pack, distances to every centroid), added up over the shards."""
     slices = [centroids[:, c:c + width] for c in range(0, centroids.shape[1], width)]
-    return shards.map(lambda r: (r[0][1], partial_distances(r[1], slices[r[0][0]]))).reduceByKey(
-        np.add, parts)
+    return shards.map(lambda r: (r[0][1], partial_distances(r[1], slices[r[0][0]]))).reduceByKey(np.add)
 
 
-def moved(shards: RDD, nearest: RDD, centroids: np.ndarray, width: int) -> np.ndarray:
-    """Centroids as the exact floor of their members' means; those without members stay."""
+def moved(dealt: RDD, nearest: RDD, centroids: np.ndarray, width: int) -> np.ndarray:
+    """Centroids as the exact floor of their members' means; those without members stay.
+
+    ``dealt`` holds the shards partitioned by key. The labels are dealt alike, so
+    only they move and the vectors stay where they are.
+    """
     clusters, dimension = centroids.shape
     numbers = range(-(-dimension // width))
-    labels = nearest.flatMap(lambda r: [((s, r[0]), r[1]) for s in numbers])
-    # The shards already lie where this join needs them: only the labels move.
-    sums = shards.join(labels, shards.getNumPartitions()).map(
-        lambda r: (r[0][0], cluster_sums(*r[1], clusters))).reduceByKey(np.add, len(numbers))
+    parts = dealt.getNumPartitions()
+    labels = nearest.flatMap(lambda r: [((s, r[0]), r[1]) for s in numbers]).partitionBy(parts)
+    # Every task adds up its members first and hands over clusters x columns numbers.
+    sums = dealt.join(labels, parts).map(
+        lambda r: (r[0][0], cluster_sums(*r[1], clusters))).reduceByKeyLocally(np.add)
     new = centroids.copy()
-    for shard, total in sums.collect():          # clusters x columns numbers, whatever the input
+    for shard, total in sums.items():
         held = total[:, -1] > 0
         columns = slice(shard * width, min((shard + 1) * width, dimension))
         new[held, columns] = total[held, :-1] // total[held, -1:]
@@ -125,23 +129,22 @@ def clustered(vectors: DataFrame, clusters: int = CLUSTERS, rounds: int = ROUNDS
     packs = stored(packed(vectors, width), "vector-packs")
     if not len(centroids):
         return Clustering(packs.selectExpr("ids[0] AS vec_id", "0 AS cluster", "0L AS distance"), centroids)
-    parts = max(packs.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
 
     def matrix(row) -> np.ndarray:
         columns = min(width, centroids.shape[1] - row["shard"] * width)
         return np.frombuffer(row["cells"], "<i4").reshape(-1, columns).astype(np.int64)
     shards = packs.select("pack", "shard", "cells").rdd.map(
-        lambda r: ((r["shard"], r["pack"]), matrix(r))).partitionBy(parts).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        lambda r: ((r["shard"], r["pack"]), matrix(r)))
+    dealt = shards.partitionBy(shards.getNumPartitions()).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(rounds):
-        nearest = distances(shards, centroids, width, parts).mapValues(lambda d: d.argmin(axis=1))
-        centroids = moved(shards, nearest, centroids, width)
-    last = distances(shards, centroids, width, parts).map(
+        nearest = distances(shards, centroids, width).mapValues(lambda d: d.argmin(axis=1))
+        centroids = moved(dealt, nearest, centroids, width)
+    last = distances(shards, centroids, width).map(
         lambda r: (r[0], r[1].argmin(axis=1).tolist(), r[1].min(axis=1).tolist()))
     found = spark.createDataFrame(last, "pack long, cluster array<int>, distance array<long>")
     members = stored(packs.filter("shard = 0").join(found, "pack").select(
         F.inline(F.arrays_zip(F.col("ids").alias("vec_id"), "cluster", "distance"))), "clusters")
-    shards.unpersist()
+    dealt.unpersist()
     return Clustering(members, centroids)
 
 
