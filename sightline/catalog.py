@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
 from sightline.plans import (
-    features, flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh,
+    backtest, co_visits, completions, features, flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh,
     requests, rollups, routes, search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -140,4 +140,7 @@ JOBS: dict[str, Job] = {
     "request_recommendations": requests.request_recommendations,
     "key_audit": refresh.key_audit,
     "map_export": rankings.map_export,
+    "co_visited_places": co_visits.co_visited_places,
+    "flow_backtest": backtest.flow_backtest,
+    "name_completions": completions.name_completions,
 }

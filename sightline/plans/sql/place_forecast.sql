@@ -1,7 +1,9 @@
 -- needs: flow_clean, city_weekday_weather
 -- Forecast rows per place and horizon day, before levels.
 WITH st AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poi_id ORDER BY date DESC, flow DESC) AS rn
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poi_id ORDER BY date DESC, flow DESC,
+        poi_name DESC, city_name DESC, weekday DESC, is_holiday DESC, holiday_name DESC, temperature DESC,
+        precipitation DESC, humidity DESC, wind_speed DESC) AS rn
                    FROM flow_clean) WHERE rn = 1),
 last AS (SELECT max(date) AS d FROM flow_clean),
 days AS (
