@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import sized_broadcast
+from sightline.operators.storage import kept
 from sightline.plans import places, rankings
 from sightline.session import output_path
+from sightline.sources.releases import publish
 from sightline.sources.sinks import row_counts, write_named, write_table
 from sightline.sources.tables import RAW_TABLES, read_table
 
@@ -77,6 +81,13 @@ RESULT_TABLES = {
 }
 
 
+def publish_results(spark: SparkSession, root: str, store: str, number: int,
+                    builders: Mapping[str, Callable[[DataFrame], DataFrame]] = RESULT_TABLES) -> None:
+    """Compute all result tables anew and show them to readers together, as one release."""
+    wide = kept(places.wide_place_table(spark, root))
+    publish(spark, store, number, ((name, build(wide)) for name, build in builders.items()))
+
+
 def poi_result_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Nightly refresh: write the wide table once, then overwrite all 21 result tables.
 

@@ -1,12 +1,12 @@
 """Structured Streaming folds over the event tables.
 
-Every fold is a streaming aggregation in update mode whose changed rows are
-merged by key into a target table through ``foreachBatch``. The target is a
-keyed change log: each micro-batch writes its changed rows under
-``batch_id=N`` (overwriting that folder only, so a batch replayed after a
-failure rewrites the same rows), and readers take the newest row per key.
-Progress and state live in the checkpoint folder, so a stopped query
-resumes where it left off without losing or double-counting events.
+The changed rows of every batch are merged by key into a target table through
+``foreachBatch``. The target is a keyed change log: each micro-batch writes its
+changed rows under ``batch_id=N`` (overwriting that folder only, so a batch
+replayed after a failure rewrites the same rows), now and then the log is merged
+into a base table, and readers take the newest row per key. Progress lives in the
+checkpoint folder, so a stopped query resumes where it left off without losing or
+double-counting events. Figures per day keep no stream state at all.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans.flow import defaults, reject_reason
+from sightline.plans.flow import defaults, parsed_date, reject_reason
 from sightline.plans.ratings import merge_ratings, rating_events
 from sightline.plans.visitors import profile_columns
 from sightline.session import shared_dir
+from sightline.sources.releases import publish, read_or_empty, released, visible_release
 from sightline.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "batch_id"
+MERGE_EVERY = 50      # batches
 
 
 # --- sources and sinks -----------------------------------------------------------
@@ -46,29 +48,61 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(stream_path(path))
 
 
-def upsert_batch(target: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing a batch's changed rows under its batch id."""
+def upsert_batch(target: str, keys: Sequence[str],
+                 merge_every: int = MERGE_EVERY) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing a batch's changed rows under its batch id.
+
+    Every ``merge_every`` batches the change log is merged into a base table sorted
+    by key, so that readers have few batches to go over. Readers switch to a new base
+    only when it is complete.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            df.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+        df.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+        spark = df.sparkSession
+        if (batch_id + 1) % merge_every == 0 and visible_release(spark, base_of(target)) < batch_id:
+            merged = latest_by_key(spark, target, keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            publish(spark, base_of(target), batch_id, [("rows", merged)])
     return write
 
 
+def base_of(target: str) -> str:
+    """Folder of the merged table beside the change log ``target``."""
+    return target.rstrip("/") + "-base"
+
+
 def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str],
-                  schema: str) -> DataFrame:
-    """Current table: the newest row of each key across all written batches."""
-    try:
-        log = spark.read.parquet(target)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+                  schema: str = "") -> DataFrame:
+    """Current table: the newest row of each key in the base table and the batches after it."""
+    merged_to = visible_release(spark, base_of(target))
+    log = read_or_empty(spark, target, f"{schema}, {BATCH_COL} int").where(F.col(BATCH_COL) > merged_to)
+    if merged_to >= 0:
+        log = log.unionByName(released(spark, base_of(target), "rows").withColumnRenamed("release", BATCH_COL))
     value_cols = [c for c in log.columns if c not in (*keys, BATCH_COL)]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), F.col(BATCH_COL)).alias("v"))
     return latest.select(*keys, "v.*")
 
 
+def recount_days(target: str, keys: Sequence[str],
+                 summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for figures per day that late rows may still change.
+
+    Rows are stored by ``day``. A batch reads the stored rows of the days that it
+    touches and counts these days anew. Nothing is kept as stream state, a late row
+    costs one day's work, and a replayed batch gives the same figures.
+    """
+    upsert, stored = upsert_batch(target, keys), target.rstrip("/") + "-rows"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark, own = df.sparkSession, f"{stored}/{BATCH_COL}={batch_id}"
+        df.where("day IS NOT NULL").repartition("day").write.mode("overwrite").partitionBy("day").parquet(own)
+        days = [r["day"] for r in read_or_empty(spark, own, "day date").select("day").distinct().collect()]
+        if days:        # calendar days, few whatever the number of rows
+            rows = spark.read.parquet(stored).where(F.col("day").isin(days) & (F.col(BATCH_COL) <= batch_id))
+            upsert(summarise(rows.drop(BATCH_COL)), batch_id)
+    return write
+
+
 def run_available(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                   mode: str = "update") -> None:
     """Process everything the source holds now, then stop."""
@@ -95,7 +129,7 @@ def run_comment_profiles(spark: SparkSession, source: str, target: str, checkpoi
     events = read_stream(spark, source, "poi_comments", max_files_per_trigger)
     counts = (events.select("comment_id", "user_id").dropDuplicates(["comment_id"])
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
-    run_available(counts, upsert_batch(target), checkpoint)
+    run_available(counts, upsert_batch(target, ["user_id"]), checkpoint)
 
 
 def read_comment_profiles(spark: SparkSession, target: str) -> DataFrame:
@@ -124,7 +158,7 @@ def run_favorite_dedup(spark: SparkSession, source: str, target: str, checkpoint
     first = events.groupBy("user_id", "poi_id").agg(F.min_by(
         F.struct("event_id", "created_at", "poi_name"),
         F.struct("created_at", "event_id")).alias("f")).select("user_id", "poi_id", "f.*")
-    run_available(first, upsert_batch(target), checkpoint)
+    run_available(first, upsert_batch(target, ["user_id", "poi_id"]), checkpoint)
 
 
 def favorite_dedup_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -145,7 +179,8 @@ def run_rating_upsert(spark: SparkSession, favourites: str, comments: str, targe
     """Greatest rating per (user, place) over both event streams."""
     fav = read_stream(spark, favourites, "favorite_events", max_files_per_trigger)
     com = read_stream(spark, comments, "poi_comments", max_files_per_trigger)
-    run_available(merge_ratings(rating_events(fav, com)), upsert_batch(target), checkpoint)
+    run_available(merge_ratings(rating_events(fav, com)), upsert_batch(target, ["user_id", "poi_id"]),
+                  checkpoint)
 
 
 def rating_upsert_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -158,32 +193,22 @@ def rating_upsert_stream(spark: SparkSession, root: str, out_dir: str | None = N
 
 # --- daily comment counts ------------------------------------------------------------------
 
-# Comments may arrive up to this long after the newest event time seen.
-COMMENT_LATENESS = "5 days"
+def comments_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "rating").agg(F.count_distinct("comment_id").alias("comment_count"),
+                                             F.count_distinct("user_id").alias("user_count"))
 
 
 def run_comment_daily(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Distinct comments per (day, rating, user), with a watermark on the day.
-
-    The watermark lets Spark drop the state of days that can no longer
-    change; keeping users in the key makes both the comment and the user
-    count of a (day, rating) exact when read back.
-    """
+    """Comments and commenters per day and rating, however late a comment arrives."""
     events = read_stream(spark, source, "poi_comments", max_files_per_trigger)
-    days = (events.withColumn("day_ts", F.date_trunc("day", "created_at"))
-            .withWatermark("day_ts", "6 days")
-            .dropDuplicates(["comment_id", "day_ts"])
-            .groupBy("day_ts", "rating", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    run_available(days, upsert_batch(target), checkpoint)
+    rows = events.select("comment_id", "user_id", "rating", F.to_date("created_at").alias("day"))
+    run_available(rows, recount_days(target, ["day", "rating"], comments_per_day), checkpoint)
 
 
 def read_comment_daily(spark: SparkSession, target: str) -> DataFrame:
-    rows = latest_by_key(spark, target, ["day_ts", "rating", "user_id"],
-                         "day_ts timestamp, rating int, user_id bigint, n bigint")
-    return rows.groupBy(F.to_date("day_ts").alias("day"), "rating").agg(
-        F.sum("n").cast("long").alias("comment_count"),
-        F.count(F.lit(1)).alias("user_count"))
+    return latest_by_key(spark, target, ["day", "rating"],
+                         "day date, rating int, comment_count bigint, user_count bigint")
 
 
 def comment_daily_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -198,11 +223,9 @@ def comment_daily_stream(spark: SparkSession, root: str, out_dir: str | None = N
 
 def run_flow_city_daily(spark: SparkSession, source: str, target: str, quarantine: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Clean the flow feed as a stream; per (city, date, place) flow sums and rows.
+    """Clean the flow feed as a stream and total the valid rows per city and day.
 
-    Rejected rows go to the quarantine folder through the exactly-once file
-    sink; valid rows drop exact repeats and are summed per place-day, which
-    makes the per-city place count exact when read back.
+    Rejected rows go to the quarantine folder through the exactly-once file sink.
     """
     raw = read_stream(spark, source, "flow_daily", max_files_per_trigger)
     tagged = raw.withColumn("reject_reason", reject_reason())
@@ -211,19 +234,21 @@ def run_flow_city_daily(spark: SparkSession, source: str, target: str, quarantin
                 .option("checkpointLocation", checkpoint + "/quarantine")
                 .trigger(availableNow=True).start())
     valid = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    sums = (defaults(valid.dropDuplicates())
-            .groupBy("city_name", "date", "poi_id")
-            .agg(F.sum("flow").alias("flow"), F.count(F.lit(1)).alias("n")))
-    run_available(sums, upsert_batch(target), checkpoint + "/sums")
+    run_available(valid.withColumn("day", parsed_date("date")),
+                  recount_days(target, ["city_name", "date"], flow_per_city), checkpoint + "/sums")
     rejected.awaitTermination()
 
 
+def flow_per_city(rows: DataFrame) -> DataFrame:
+    """Daily totals per city; exact repeats of a raw row count once."""
+    return defaults(rows.select(*SCHEMAS["flow_daily"].names).distinct()).groupBy("city_name", "date").agg(
+        F.sum("flow").alias("total_flow"), F.count_distinct("poi_id").alias("poi_count"),
+        F.count(F.lit(1)).alias("row_count"))
+
+
 def read_flow_city_daily(spark: SparkSession, target: str) -> DataFrame:
-    rows = latest_by_key(spark, target, ["city_name", "date", "poi_id"],
-                         "city_name string, date date, poi_id bigint, flow double, n bigint")
-    return rows.groupBy("city_name", "date").agg(
-        F.sum("flow").alias("total_flow"), F.count(F.lit(1)).alias("poi_count"),
-        F.sum("n").cast("long").alias("row_count"))
+    return latest_by_key(spark, target, ["city_name", "date"],
+                         "city_name string, date date, total_flow double, poi_count bigint, row_count bigint")
 
 
 def flow_city_daily_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

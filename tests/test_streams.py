@@ -101,20 +101,34 @@ def test_favorite_dedup_keeps_earliest(spark, scratch):
     assert not diff_rows(rows(got), rows(want))
 
 
-def test_comment_daily_counts(spark, scratch):
-    # The odd copy shuffles arrival order; this fold relies on the promise that
-    # no comment arrives more than five days late, which the scaled tables keep.
-    root = data_root("sf0.01")
-    files = split_files(spark, "poi_comments", scratch, root=root)
+def test_late_comments_count_on_their_own_day(spark, scratch):
+    files = split_files(spark, "poi_comments", scratch)      # arrives in no order at all
     inbox, target, ck = scratch + "/in", scratch + "/daily", scratch + "/ck"
+    arrive(files, inbox, upto=2)
+    folds.run_comment_daily(spark, inbox, target, ck, max_files_per_trigger=1)
     arrive(files, inbox)
+    arrive(files, inbox, upto=1, replay=True)
     folds.run_comment_daily(spark, inbox, target, ck, max_files_per_trigger=1)
     got = folds.read_comment_daily(spark, target)
-    want = unique_comments(spark, root).groupBy(F.to_date("created_at").alias("day"), "rating").agg(
+    want = unique_comments(spark, ROOT).groupBy(F.to_date("created_at").alias("day"), "rating").agg(
         F.count(F.lit(1)).alias("comment_count"), F.count_distinct("user_id").alias("user_count"))
     assert not diff_rows(rows(got), rows(want))
 
 
+def test_merged_log_reads_like_the_whole_log(spark, scratch):
+    keys, target = ["k"], scratch + "/log"
+    write = folds.upsert_batch(target, keys, merge_every=3)
+    want = {}
+    for batch in range(8):
+        changed = {k: 10 * batch + k for k in range(batch % 4, 9, 2)}
+        want |= changed
+        df = spark.createDataFrame(list(changed.items()), "k long, v long")
+        write(df, batch)
+        write(df, batch)        # replayed after a failure
+        assert dict(rows(folds.latest_by_key(spark, target, keys))) == want
+    assert folds.visible_release(spark, folds.base_of(target)) == 5
+
+
 def test_flow_city_daily_restart(spark, scratch):
     files = split_files(spark, "flow_daily", scratch)
     inbox, target, ck = scratch + "/in", scratch + "/flow", scratch + "/ck"
