@@ -87,7 +87,7 @@ def recount_days(target: str, keys: Sequence[str],
                  summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for figures per day that late rows may still change.
 
-    Rows are stored by ``day``. A batch reads the stored rows of the days that it
+    Rows are stored in the order of ``day``. A batch reads the stored rows of the days that it
     touches and counts these days anew. Nothing is kept as stream state, a late row
     costs one day's work, and a replayed batch gives the same figures.
     """
@@ -95,7 +95,9 @@ def recount_days(target: str, keys: Sequence[str],
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark, own = df.sparkSession, f"{stored}/{BATCH_COL}={batch_id}"
-        df.where("day IS NOT NULL").repartition("day").write.mode("overwrite").partitionBy("day").parquet(own)
+        # Sorted by day, so that later reads skip the files and row groups of other days.
+        df.where("day IS NOT NULL").repartitionByRange("day").sortWithinPartitions("day").write.mode(
+            "overwrite").parquet(own)
         days = [r["day"] for r in read_or_empty(spark, own, "day date").select("day").distinct().collect()]
         if days:        # calendar days, few whatever the number of rows
             rows = spark.read.parquet(stored).where(F.col("day").isin(days) & (F.col(BATCH_COL) <= batch_id))
