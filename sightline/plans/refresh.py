@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import sized_broadcast
@@ -102,59 +102,59 @@ def poi_result_tables(spark: SparkSession, root: str, out_dir: str | None = None
 
 # --- typed load of exported result files ----------------------------------------------
 
-def sanitize(name: str) -> str:
-    """Column name with runs of other characters as '_', trimmed of '_', lower-cased."""
-    import re
-    clean = re.sub(r"[^0-9a-zA-Z_]+", "_", name.strip()).strip("_")
-    return (clean or "col").lower()
+LOADED_TYPES = ("bigint", "double", "date", "timestamp")
 
 
-def infer_types(df: DataFrame) -> dict[str, str]:
-    """Type of each text column from all its values, in one aggregate pass.
+def column_names(headers: list[str]) -> list[str]:
+    """Lower-case names of letters, digits and single underscores, each different.
 
-    BIGINT when every non-empty value is an integer, DOUBLE when every one
-    is a number, otherwise text sized by the longest value; a column with no
-    value is TEXT.
+    A header without any letter or digit is named by its position; of headers that
+    come out alike, the later ones get a number.
     """
-    aggs = []
-    for c in df.columns:
-        v = F.trim(F.col(c))
-        present = v.isNotNull() & (v != "")
-        aggs += [F.count_if(present).alias(f"{c}__n"),
-                 F.count_if(present & v.rlike(r"^[+-]?[0-9]+$")).alias(f"{c}__int"),
-                 F.count_if(present & v.try_cast("double").isNotNull()).alias(f"{c}__num"),
-                 F.max(F.when(present, F.length(v))).alias(f"{c}__len")]
-    r = df.agg(*aggs).first()
-    out = {}
-    for c in df.columns:
-        n, ints, nums, longest = r[f"{c}__n"], r[f"{c}__int"], r[f"{c}__num"], r[f"{c}__len"]
-        if n == 0:
-            out[c] = "TEXT"
-        elif ints == n:
-            out[c] = "BIGINT"
-        elif nums == n:
-            out[c] = "DOUBLE"
-        elif longest <= 255:
-            out[c] = "VARCHAR(255)"
-        elif longest <= 2000:
-            out[c] = "TEXT"
-        else:
-            out[c] = "LONGTEXT"
-    return out
-
+    names: list[str] = []
+    for position, header in enumerate(headers, 1):
+        words = "".join(c if c.isalnum() else " " for c in header.lower()).split()
+        name = base = "_".join(words) or f"column_{position}"
+        number = 1
+        while name in names:
+            number += 1
+            name = f"{base}_{number}"
+        names.append(name)
+    return names
+
+
+def read_as(text: Column, kind: str) -> Column:
+    """``text`` as a value of type ``kind``, NULL where that would lose something.
+
+    Whole numbers beyond 64 bits are no doubles: the last digits would change.
+    """
+    value = text.try_cast(kind)
+    return F.when(~text.rlike(r"^[+-]?\d+$") | text.try_cast("bigint").isNotNull(), value) \
+        if kind == "double" else value
 
-_SPARK_TYPE = {"BIGINT": "bigint", "DOUBLE": "double"}
 
+def narrowest_types(table: DataFrame) -> dict[str, str]:
+    """For each text column the first of ``LOADED_TYPES`` that holds all its values, else string.
 
-def load_typed(spark: SparkSession, csv_path: str, target: str) -> tuple[DataFrame, dict]:
-    """Read a header CSV as text, clean the names, cast by inferred type, write."""
-    raw = spark.read.option("header", True).option("multiLine", True).option(
-        "escape", '"').csv(csv_path)
-    named = raw.toDF(*[sanitize(c) for c in raw.columns])
-    types = infer_types(named)
-    typed = named.select(*[F.trim(c).try_cast(_SPARK_TYPE[t]).alias(c) if t in _SPARK_TYPE
-                           else F.col(c) for c, t in types.items()])
-    return write_table(typed, target), types
+    One aggregate over the table; blank values fit every type, a column of blanks stays text.
+    """
+    def filled(c: str) -> Column:
+        return F.nullif(F.trim(F.col(f"`{c}`")), F.lit(""))
+    checks = [F.struct(F.count(filled(c)).alias("filled"), *[
+        F.count(read_as(filled(c), kind)).alias(kind) for kind in LOADED_TYPES]).alias(c) for c in table.columns]
+    found = table.agg(*checks).first()
+    return {c: next((k for k in LOADED_TYPES if found[c]["filled"] and found[c][k] == found[c]["filled"]),
+                    "string") for c in table.columns}
+
+
+def load_typed(spark: SparkSession, csv_path: str, target: str) -> tuple[DataFrame, dict[str, str]]:
+    """Load a CSV file with headers into a table whose types follow from all values."""
+    text = spark.read.csv(csv_path, header=True, multiLine=True, escape='"')
+    text = text.toDF(*column_names(text.columns))
+    types = narrowest_types(text)
+    return write_table(text.select(*[
+        F.col(c) if kind == "string" else read_as(F.trim(c), kind).alias(c) for c, kind in types.items()]),
+        target), types
 
 
 EXPORTED_RESULTS = ("city_dashboard", "hot_top100", "filter_listing")

@@ -28,9 +28,11 @@ TAG_LIMIT_SHORT, TAG_LIMIT_LONG = 1, 2
 # Points that each yuan of ticket price costs a place, by budget tier.
 PRICE_BURDEN = {"low": 0.15, "mid": 0.05, "high": 0.0}
 NO_TAG = "综合"   # "general"
-# Visit periods of a day: label and time window.
-PERIODS = [("上午", "09:00-11:30"), ("下午", "13:30-16:30"), ("傍晚", "17:30-19:30"),
-           ("夜间", "19:30-21:00")]
+# Ways to travel between stops: km an hour, minutes of waiting, fare in yuan and yuan a km.
+TRAVEL = {"步行": (4.5, 0, 0.0, 0.0), "公共交通": (22.0, 10, 2.0, 0.3), "出租车": (32.0, 5, 11.0, 2.5),
+          "城际列车": (110.0, 45, 15.0, 0.45)}
+PATIENCE = 45                       # minutes that a cheap leg may take
+DAY_BEGINS, DAY_ENDS = 9, 20        # hours between which the stops of a day are spread
 WISH = ["plan_city", "theme", "preference", "budget_level"]
 
 
@@ -162,24 +164,28 @@ def route_stops(spark: SparkSession, root: str) -> DataFrame:
     lists = short_lists(scored_places(spark, root, settings.select(*WISH).distinct()))
     chosen = settings.join(lists, WISH).withColumn("stops", chosen_stops(F.col("choice"))).drop("choice")
     stops = chosen.withColumn("n", F.size("stops")).select(
-        "plan_id", "days", "n", "city_transport_estimate", "cross_transport_estimate",
-        F.posexplode(nearest_next(F.col("stops"))).alias("i", "stop"))
+        "plan_id", "days", "n", F.posexplode(nearest_next(F.col("stops"))).alias("i", "stop"))
     per_day = F.ceil(F.col("n") / F.col("days"))
     return kept(stops.select(
         "plan_id", (F.floor(F.col("i") / per_day) + 1).cast("int").alias("day_no"),
         (F.col("i") % per_day + 1).cast("int").alias("stop_no"), "stop.poi_id", "stop.poi_name",
         "stop.main_tag", "stop.price", (-F.col("stop.minus_score")).alias("score"), "stop.longitude",
-        "stop.latitude", "city_transport_estimate", "cross_transport_estimate"))
+        "stop.latitude"))
 
 
-def transport_for(km: Column, city_est: Column, cross_est: Column) -> tuple[Column, Column]:
-    """Mode and cost estimate of a leg by its length in km."""
-    mode = (F.when(km < 1.2, "步行").when(km < 6, "地铁 / 公交").when(km < 15, "地铁 + 打车接驳")
-            .otherwise("网约车 / 城际交通"))
-    cost = (F.when(km < 1.2, 0.0).when(km < 6, F.greatest(F.lit(4.0), city_est * 0.9))
-            .when(km < 15, F.greatest(F.lit(8.0), city_est * 1.35))
-            .otherwise(F.greatest(F.lit(15.0), cross_est)))
-    return mode, cost
+def way_to_travel(km: Column) -> Column:
+    """(mode, cost) of a leg: the cheapest way within ``PATIENCE`` minutes, else the fastest."""
+    ways = F.array(*[F.struct(
+        F.greatest(wait + km / speed * 60, F.lit(float(PATIENCE))).alias("minutes"),
+        F.round(fare + per_km * km, 2).alias("cost"), F.lit(mode).alias("mode"))
+        for mode, (speed, wait, fare, per_km) in TRAVEL.items()])
+    return F.array_min(ways)
+
+
+def clock(hours: Column) -> Column:
+    """Hours since midnight as HH:MM."""
+    minutes = F.round(hours * 60).cast("int")
+    return F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60)
 
 
 def route_planning(spark: SparkSession, root: str) -> DataFrame:
@@ -193,9 +199,9 @@ def route_planning(spark: SparkSession, root: str) -> DataFrame:
 
     def leg(name: str, lat: Column, lon: Column, there: Column) -> list[Column]:
         km = F.when(there, haversine_km(lat, lon, "latitude", "longitude"))
-        mode, cost = transport_for(km, F.col("city_transport_estimate"), F.col("cross_transport_estimate"))
-        return [F.round(km, 3).alias(f"{name}_km"), F.when(km.isNotNull(), mode).alias(f"{name}_mode"),
-                F.when(km.isNotNull(), F.round(cost, 2)).alias(f"{name}_estimate")]
+        way = F.when(km.isNotNull(), way_to_travel(km))
+        return [F.round(km, 3).alias(f"{name}_km"), way["mode"].alias(f"{name}_mode"),
+                way["cost"].alias(f"{name}_estimate")]
     before = leg("leg", F.col("from_lat"), F.col("from_lon"), F.col("stop_no") > 1)
     back = leg("return", F.col("start_lat"), F.col("start_lon"),
                (F.col("stop_no") == F.col("last_stop")) & (F.col("last_stop") > 1))
@@ -204,19 +210,17 @@ def route_planning(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("start_lat", F.first("latitude").over(whole_day))
               .withColumn("start_lon", F.first("longitude").over(whole_day))
               .withColumn("last_stop", F.max("stop_no").over(whole_day)))
-    slot = F.element_at(F.array(*[F.struct(F.lit(p).alias("period"), F.lit(t).alias("time_text"))
-                                  for p, t in PERIODS]), F.least("stop_no", F.lit(len(PERIODS))))
+    begins = DAY_BEGINS + (DAY_ENDS - DAY_BEGINS) * (F.col("stop_no") - 1) / F.col("last_stop")
+    period = F.when(begins < 12, "上午").when(begins < 17, "下午").otherwise("晚上")
     return placed.select(
         "plan_id", "day_no", "stop_no", "poi_id", "poi_name", "main_tag", "price",
-        F.round("score", 4).alias("score"), slot["period"].alias("period"),
-        slot["time_text"].alias("time_text"), *before, *back)
+        F.round("score", 4).alias("score"), period.alias("period"), clock(begins).alias("start_time"),
+        *before, *back)
 
 
 # Meal slots: type and time.
 MEALS = [("早餐", "08:00"), ("午餐", "12:30"), ("晚餐", "18:30")]
 HOTEL_TIME = "21:00"
-# Transport slot times by leg order within a day (later legs share the last).
-TRANSPORT_SLOTS = ("07:30", "10:30", "14:30", "18:30", "20:30")
 
 
 def nested_day_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -227,12 +231,13 @@ def nested_day_plans(spark: SparkSession, root: str) -> DataFrame:
         "hotel_estimate")
     days = r.groupBy("plan_id", "day_no").agg(
         F.sort_array(F.collect_list(F.struct(
-            "stop_no", "time_text", "poi_name", "main_tag", "price"))).alias("schedule"),
+            "stop_no", "start_time", "poi_name", "main_tag", "price"))).alias("schedule"),
         F.sort_array(F.flatten(F.collect_list(F.array_compact(F.array(*[
             F.when(F.col(f"{leg}_mode").isNotNull(), F.struct(
-                (F.col("stop_no") + later).alias("leg_no"), F.col(f"{leg}_mode").alias("mode"),
+                time.alias("time"), F.col(f"{leg}_mode").alias("mode"),
                 F.col(f"{leg}_estimate").alias("estimate")))
-            for leg, later in (("leg", 0), ("return", 1))]))))).alias("transport"))
+            for leg, time in (("leg", F.col("start_time")), ("return", clock(F.lit(DAY_ENDS))))
+        ]))))).alias("transport"))
     days = days.join(settings, "plan_id")
     meals = F.array(*[F.struct(F.lit(m).alias("meal_type"), F.lit(t).alias("time"),
                                F.col(f"{e}_estimate").alias("estimate"))
@@ -247,7 +252,7 @@ def plan_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Nested day plans flattened into item rows with slot times."""
     d = nested_day_plans(spark, root)
     sights = d.select("plan_id", "day_no", F.inline("schedule")).select(
-        "plan_id", "day_no", F.substring("time_text", 1, 5).alias("item_time"),
+        "plan_id", "day_no", F.col("start_time").alias("item_time"),
         F.lit("sight").alias("item_type"), F.col("poi_name").alias("title"),
         F.col("price").alias("estimate"))
     meals = d.select("plan_id", "day_no", F.inline("meals")).select(
@@ -256,10 +261,8 @@ def plan_flatten(spark: SparkSession, root: str) -> DataFrame:
     hotels = d.select("plan_id", "day_no", F.lit(HOTEL_TIME).alias("item_time"),
                       F.lit("hotel").alias("item_type"), F.col("hotel.name").alias("title"),
                       F.col("hotel.estimate").alias("estimate"))
-    slots = F.array(*[F.lit(s) for s in TRANSPORT_SLOTS])
-    legs = d.select("plan_id", "day_no", F.posexplode("transport").alias("i", "leg")).select(
-        "plan_id", "day_no",
-        F.element_at(slots, F.least(F.col("i") + 1, F.lit(len(TRANSPORT_SLOTS)))).alias("item_time"),
+    legs = d.select("plan_id", "day_no", F.explode("transport").alias("leg")).select(
+        "plan_id", "day_no", F.col("leg.time").alias("item_time"),
         F.lit("transport").alias("item_type"), F.col("leg.mode").alias("title"),
         F.col("leg.estimate").alias("estimate"))
     items = sights.unionByName(meals).unionByName(hotels).unionByName(legs)

@@ -154,51 +154,43 @@ def segment_portrait(spark: SparkSession, root: str) -> DataFrame:
 
 # --- word cloud ---------------------------------------------------------------------
 
-# Travel words looked for in comment text, +4 per comment that contains one.
-CLOUD_LEXICON = ("亲子", "夜游", "美食", "自然", "山水", "古镇", "博物馆", "拍照", "休闲", "人多",
-                 "排队", "下雨", "高性价比", "交通方便")
-# Tokens too common to show.
-CLOUD_STOP_WORDS = ("这个", "景点", "感觉", "非常", "比较", "还是", "可以", "我们", "适合", "旅游",
-                    "地方")
 CLOUD_SIZE = 36
 NEWEST_COMMENTS = 300
+COMMON_SHARE = 0.2       # words in more of the comments than this say nothing about travel
+LARGEST_FONT, SMALLEST_FONT = 100, 12
 
 
 def word_cloud(spark: SparkSession, root: str) -> DataFrame:
-    """Weighted terms: preferences x5, top home cities x3, lexicon hits x4, tokens x1.
+    """The terms that travellers use most, with a font size.
 
-    Lexicon hits and tokens come from the newest 300 non-empty comments;
-    tokens split on whitespace, full-width and ASCII commas and full stops,
-    cut to 12 characters, at least 2 long and not a stop word. The top 36
-    totals get a display weight 16 + 68·ratio^1.6 + 12·rank bonus.
+    Four sources count alike: stated preferences, home cities, the travel words of the
+    word list in the newest comments, and other words there. A term's weight is the sum
+    of its shares of each source, in thousandths.
     """
-    prefs = preference_portrait(spark, root).select(
-        F.col("preference").alias("term"), (F.col("user_count") * 5).alias("w"))
-    cities = tourist_cities(spark, root).select(
-        F.trim("city_name").alias("term"), (F.col("user_count") * 3).alias("w"))
-    comments = read_table(spark, root, "poi_comments").where(
-        F.col("content").isNotNull() & (F.col("content") != ""))
-    newest = top_n(comments, [F.desc("created_at"), F.desc("comment_id")], NEWEST_COMMENTS,
-                   "_r").select(F.trim("content").alias("content"))
-    lexicon = F.array(*[F.lit(x) for x in CLOUD_LEXICON])
-    hits = newest.select(F.explode(F.filter(lexicon, lambda x: F.col("content").contains(x)))
-                         .alias("term")).select("term", F.lit(4).alias("w"))
-    tokens = newest.select(F.explode(F.split(F.regexp_replace("content", "[，。,]", " "),
-                                             r"\s+")).alias("t")).select(
-        F.substring(F.trim("t"), 1, 12).alias("term"), F.lit(1).alias("w")).where(
-        (F.length("term") >= 2) & ~F.col("term").isin(*CLOUD_STOP_WORDS))
-    total = (prefs.unionByName(cities).unionByName(hits).unionByName(tokens)
-             .where(F.col("term").isNotNull() & (F.col("term") != ""))
-             .groupBy("term").agg(F.sum("w").cast("long").alias("weight")))
-    top = top_n(total, [F.desc("weight"), F.asc("term")], CLOUD_SIZE, "rank_no")
-    # The top list is at most 36 rows, so these whole-list windows are tiny.
-    every = Window.partitionBy()
-    lo, hi, n = F.min("weight").over(every), F.max("weight").over(every), F.count("*").over(every)
-    ratio = F.when(hi > lo, (F.col("weight") - lo) / F.greatest(hi - lo, F.lit(1))).otherwise(1.0)
-    bonus = F.greatest(F.lit(0.0), 1 - (F.col("rank_no") - 1) / F.greatest(n - 1, F.lit(1)))
-    return top.select("rank_no", "term", "weight",
-                      F.round(16 + 68 * F.pow(ratio, 1.6) + 12 * bonus).cast("int")
-                      .alias("display_weight"))
+    comments = top_n(read_table(spark, root, "poi_comments").where(F.trim("content") != ""),
+                     [F.desc("created_at"), F.desc("comment_id")], NEWEST_COMMENTS, "comment").select(
+        "comment", "content")
+    travel_words = read_table(spark, root, "theme_words").select(F.trim("word").alias("term")).where(
+        "term <> ''").distinct()
+    written = comments.join(F.broadcast(travel_words), F.col("content").contains(F.col("term")))
+    tokens = comments.select("comment", F.explode(F.array_distinct(
+        F.split("content", r"[^\p{L}\p{N}]+"))).alias("term")).where(F.length("term") > 1)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    sources = [preference_portrait(spark, root).select(F.col("preference").alias("term"), F.col("user_count").alias("n")),
+               tourist_cities(spark, root).select(F.trim("city_name").alias("term"), F.col("user_count").alias("n")),
+               counted(written), counted(tokens).where(F.col("n") <= COMMON_SHARE * NEWEST_COMMENTS)]
+    shares = None
+    for source in sources:
+        whole = source.agg(F.sum("n").alias("whole"))          # one row
+        part = source.crossJoin(F.broadcast(whole)).select("term", (1000 * F.col("n") / F.col("whole")).alias("share"))
+        shares = part if shares is None else shares.unionByName(part)
+    weights = shares.where("term <> ''").groupBy("term").agg(F.round(F.sum("share"), 3).alias("weight"))
+    top = top_n(weights, [F.desc("weight"), F.asc("term")], CLOUD_SIZE, "rank_no")
+    largest = F.max("weight").over(Window.partitionBy())        # of at most CLOUD_SIZE rows
+    size = SMALLEST_FONT + (LARGEST_FONT - SMALLEST_FONT) * F.sqrt(F.col("weight") / largest)
+    return top.select("rank_no", "term", "weight", F.round(size).cast("int").alias("display_weight"))
 
 
 def favorite_places(spark: SparkSession, root: str) -> DataFrame:

@@ -93,16 +93,37 @@ def test_plan_days(spark):
     assert [r[0] for r in df.select(plan_days()).collect()] == [3, 1, 1]
 
 
-def test_budget_tiers(spark):
-    df = spark.createDataFrame([(900.0, 2), (1000.0, 2), (2000.0, 2), (0.0, 3)],
+def test_budget_tiers_and_bounds(spark):
+    df = spark.createDataFrame([(700.0, 2), (900.0, 2), (9000.0, 2), (0.0, 3), (None, 1), (10.0, 0)],
                                "budget double, days int")
     rows = df.select(*budget_columns(F.col("budget"), F.col("days"))).collect()
-    assert [r["budget_level"] for r in rows] == ["mid", "mid", "high", "mid"]
-    assert rows[0]["day_budget"] == 450.0 and rows[3]["hotel_estimate"] == 260.0
-    low = spark.createDataFrame([(400.0, 1)], "budget double, days int").select(
-        *budget_columns(F.col("budget"), F.col("days"))).first()
-    assert low["budget_level"] == "low"
-    assert low["hotel_estimate"] == 400 * 0.72 * 0.42 and low["breakfast_estimate"] == 25.344
+    assert [r["budget_level"] for r in rows] == ["low", "mid", "high", "mid", "mid", "low"]
+    assert [r["day_budget"] for r in rows] == [350.0, 450.0, 4500.0, 600.0, 600.0, 10.0]
+    assert [r["hotel_estimate"] for r in rows] == [126.0, 162.0, 900.0, 216.0, 216.0, 70.0]
+    assert rows[5]["ticket_cap_per_day"] == 2.0 and rows[2]["ticket_cap_per_day"] == 700.0
+
+
+def test_column_names_are_clean_and_different():
+    from sightline.plans.refresh import column_names
+    assert column_names(["Poi  Count", "poi-count", "%", "城市 名", "poi count 2"]) == [
+        "poi_count", "poi_count_2", "column_3", "城市_名", "poi_count_2_2"]
+
+
+def test_narrowest_types_lose_no_value(spark):
+    from sightline.plans.refresh import narrowest_types
+    df = spark.createDataFrame(
+        [("1", "1", "12345678901234567890", "2025-01-02", " ", "x"), ("-2", "1.5", "3", None, None, "3"),
+         ("", "2e3", "4.5", "2025-02-03", "", "4")], "a string, b string, c string, d string, e string, f string")
+    assert narrowest_types(df) == {"a": "bigint", "b": "double", "c": "string", "d": "date",
+                                   "e": "string", "f": "string"}
+
+
+def test_legs_take_the_cheapest_quick_way(spark):
+    from sightline.plans.routes import clock, way_to_travel
+    df = spark.createDataFrame([(0.5,), (3.0,), (8.0,), (20.0,), (300.0,)], "km double")
+    got = [(r[0]["mode"], r[0]["cost"]) for r in df.select(way_to_travel(F.col("km"))).collect()]
+    assert got == [("步行", 0.0), ("步行", 0.0), ("公共交通", 4.4), ("出租车", 61.0), ("城际列车", 150.0)]
+    assert one_col(spark, [9.0, 12.999], clock, "double") == ["09:00", "13:00"]
 
 
 def test_price_texts_and_parsing(spark):

@@ -148,10 +148,9 @@ def test_result_tables_audit(spark, scratch):
 
 def test_result_load_infers_types(spark, scratch):
     types = {(r[0], r[1]): r[2] for r in refresh.result_load_typed(spark, SMALL, scratch).collect()}
-    assert types[("city_dashboard", "poi_count")] == "BIGINT"
-    assert types[("city_dashboard", "avg_price")] in ("DOUBLE", "BIGINT")
-    assert types[("hot_top100", "poi_name")] == "VARCHAR(255)"
-    assert types[("filter_listing", "short_feature")] in ("TEXT", "LONGTEXT")
+    assert types[("city_dashboard", "poi_count")] == "bigint"
+    assert types[("city_dashboard", "avg_price")] in ("double", "bigint")
+    assert types[("hot_top100", "poi_name")] == types[("filter_listing", "short_feature")] == "string"
 
 
 def test_overview_payload_is_json(spark, duck):
