@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.components import components
-from sightline.llm.corpus import read_corpus, rows_with, stored
+from sightline.llm.corpus import bound, read_corpus, rows_with, stored
 from sightline.operators.joins import sized_broadcast
 
 EDITS = 2
@@ -59,17 +59,35 @@ def probe_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def line_code(line: Column) -> Column:
+    """An id for the text of a line: which characters it has an odd number of times, and a hash.
+
+    The upper 32 bits are the odd characters, by code point modulo 32.
+    """
+    odd = F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 32)))
+    return F.shiftleft(odd, 32).bitwiseOR(F.xxhash64(line).bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def may_be_similar(a: str, b: str, edits: int) -> Column:
+    """Whether ``edits`` could lead from one line to the other: each changes at most two odd characters."""
+    return F.bit_count(F.shiftrightunsigned(F.col(a).bitwiseXOR(F.col(b)), 32)) <= 2 * edits
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs (a, b) of different ``line_id`` whose ``line`` texts are within ``edits``.
 
-    ``lines`` holds each text once. Texts are looked up for candidates only.
+    ``lines`` holds each text once, with its ``line_code``. Most lines that share a
+    segment differ in too many characters, which their codes show without the texts.
+    Texts are looked up for the others only.
     """
     measured = lines.select("line_id", "line", F.length("line").alias("n"))
     keyed = lambda keys, side: measured.select(
         F.col("line_id").alias(side),
         F.explode_outer(keys(F.col("line"), F.col("n"), edits)).alias("key"))
-    pairs = stored(keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key")
-                   .filter("a != b").select("a", "b").distinct(), "line-pairs")
+    own, probed = keyed(segment_keys, "a"), keyed(probe_keys, "b")
+    pairs = stored(own.join(probed, (own["key"] == probed["key"]) & (F.col("a") != F.col("b"))
+                            & may_be_similar("a", "b", edits)).select("a", "b").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.join(sized_broadcast(wanted), "line_id", "left_semi")
                    .select("line_id", "line"), "line-texts")
@@ -90,9 +108,9 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS,
     and are no repeats.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.trim("line") != "")
+    lines = lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place = F.struct("doc_id", "line_no")
-    key = F.xxhash64("line")
+    key = line_code(F.col("line"))
     short = F.length(F.trim("line")) < min_chars
     places = stored(lines.select("doc_id", "line_no", key.alias("line_id"), short.alias("short")),
                     "line-places")
@@ -125,7 +143,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS,
     joined = rows_with(docs, doc_id=docs["doc_id"]).join(
         removed, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left")
     lines = F.split("row.text", "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
+    left = bound(lines, lambda x: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "gone"), lambda i: F.get(x, i)), "\n"))
     return joined.select(
         "row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),

@@ -4,22 +4,22 @@ A document is scored by how much better its hashed words and word pairs fit
 the n-gram distribution of trusted documents than that of the whole corpus,
 averaged over its n-grams, so length does not matter. Every document is kept
 or rejected by a fixed threshold; nothing is sampled.
+
+The weights are a constant of one byte per n-gram class, the same size for every
+corpus, so documents are scored where they are read.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.corpus import (
-    bound, read_corpus, rows_with, stored, window_hashes, word_array, word_hashes)
+from sightline.llm.corpus import bound, read_corpus, rows_with, stored, window_hashes, word_array, word_hashes
 from sightline.operators.joins import sized_broadcast
 
-MIN_BUCKETS = 1 << 20     # hashed n-gram classes for up to ``FEW_DOCS`` documents
-FEW_DOCS = 10_000
-BLOCK = 1 << 12           # weights of so many neighbouring buckets are stored as one row
+BUCKETS = 1 << 20         # hashed n-gram classes, whatever the size of the corpus
+BLOCK = 1 << 12           # weights of so many neighbouring buckets come to the driver as one row
+STEP, ZERO = 0.1, 64      # a weight w is stored as the character ZERO + w / STEP, from 1 to 127
 MIN_SCORE = -0.5          # mean log ratio per n-gram below which a document goes
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -37,60 +37,41 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
             .select("doc_id").distinct())
 
 
-def bucket_count(n_docs: int) -> int:
-    """A power of two that grows with the square root of the corpus, as its vocabulary does."""
-    wanted = MIN_BUCKETS * math.sqrt(max(n_docs / FEW_DOCS, 1))
-    return 1 << math.ceil(math.log2(wanted))
-
-
-def ngram_weights(docs: DataFrame, labels: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Per bucket, log of its share in trusted documents over its share in all documents.
+def ngram_weights(docs: DataFrame, labels: DataFrame) -> bytes:
+    """Per bucket, log of its share in trusted documents over its share in all documents, as a code.
 
     Both shares are smoothed by one count per bucket. Without any trusted
-    document all weights are 0. The result is a stored table (block, buckets,
-    weights) with the weights of ``BLOCK`` neighbouring buckets in a row, which
-    takes four bytes a bucket; counting combines rows before the shuffle.
+    document all weights are 0.
     """
-    spark = docs.sparkSession
-    buckets = buckets or bucket_count(docs.count())
     trusted = sized_broadcast(trusted_ids(labels).select(F.col("doc_id").alias("trusted_id")))
     grams = hashed_ngrams(docs.select("doc_id", word_array(docs["text"]).alias("words")))
     seen = (
         grams.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("good"),
+        .select(F.col("trusted_id").isNotNull().cast("int").alias("good"),
                 F.explode_outer(F.concat("single", "pairs")).alias("gram"))
         .filter("gram IS NOT NULL")
-        .select(F.pmod("gram", F.lit(buckets)).alias("bucket"), F.lit(1).cast("long").alias("n"),
-                "good"))
-    unseen = spark.range(buckets).select(
-        F.col("id").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in ("n", "good")])
+        .select(F.pmod("gram", F.lit(BUCKETS)).cast("int").alias("bucket"), F.lit(1).alias("n"), "good"))
+    unseen = docs.sparkSession.range(BUCKETS).select(
+        F.col("id").cast("int").alias("bucket"), *[F.lit(0).alias(c) for c in ("n", "good")])
     counts = stored(seen.unionByName(unseen).groupBy("bucket").agg(
         F.sum("n").alias("n"), F.sum("good").alias("good")), "ngram-counts")
     all_n, good_n = counts.agg(F.sum("n"), F.sum("good")).first()
-    weight = (F.log((F.col("good") + 1) / (good_n + buckets))
-              - F.log((F.col("n") + 1) / (all_n + buckets))) if good_n else F.lit(0.0)
-    in_block = F.struct((F.col("bucket") % BLOCK).alias("at"), weight.cast("float").alias("weight"))
-    return stored(
-        counts.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block"))
-        .agg(F.sort_array(F.collect_list(in_block))["weight"].alias("weights"))
-        .select("block", F.lit(buckets).cast("long").alias("buckets"), "weights"), "ngram-weights")
-
+    weight = (F.log((F.col("good") + 1) / (good_n + BUCKETS))
+              - F.log((F.col("n") + 1) / (all_n + BUCKETS))) if good_n else F.lit(0.0)
+    code = F.least(F.greatest(F.round(weight / STEP) + ZERO, F.lit(1)), F.lit(127)).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", F.char(code).alias("code"))))["code"]
+    rows = counts.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(
+        F.array_join(in_order, "").alias("codes")).orderBy("block").collect()
+    return "".join(r["codes"] for r in rows).encode()
 
-def with_mean_weight(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Distinct rows of ``texts`` with ``score``, the mean weight of ``grams``; 0 without any.
 
-    N-grams are looked up where they are made, and only one row per text and
-    task is shuffled. Equal texts add equal terms, which leaves their mean.
-    """
-    buckets = weights.select("buckets").first()[0]
-    keys = [c for c in texts.columns if c != "grams"]
-    bucket = F.pmod("gram", F.lit(buckets))
-    return (texts.select(*keys, F.explode_outer("grams").alias("gram"))
-            .select(*keys, F.shiftright(bucket, BLOCK.bit_length() - 1).alias("block"),
-                    bucket.bitwiseAND(F.lit(BLOCK - 1)).cast("int").alias("at"))
-            .join(F.broadcast(weights.select("block", "weights")), "block", "left")
-            .groupBy(*keys).agg(F.coalesce(F.avg(F.get("weights", F.col("at"))), F.lit(0.0))
-                                .alias("score")))
+def mean_weight(grams: str, weights: bytes) -> Column:
+    """Mean weight of the hashes in the array column ``grams``; 0 without any."""
+    table = F.lit(weights)
+    code = lambda g: F.ascii(F.substring(
+        table, (F.pmod(g, F.lit(BUCKETS)) + 1).cast("int"), F.lit(1)).cast("string"))
+    total = F.aggregate(grams, F.lit(0).cast("long"), lambda s, g: s + code(g))
+    return F.when(F.size(grams) > 0, (total / F.size(grams) - ZERO) * STEP).otherwise(0.0)
 
 
 def repeated_words(windows: Column) -> Column:
@@ -113,7 +94,7 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
 
-def scored(docs: DataFrame, weights: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def scored(docs: DataFrame, weights: bytes, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` as struct ``row`` with the counts, the score and the verdict ``kept``.
 
     A document fails the base rules with fewer than 50 words, or when more than
@@ -121,22 +102,22 @@ def scored(docs: DataFrame, weights: DataFrame, min_score: float = MIN_SCORE) ->
     have no words and fail. Repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    text_id = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = hashed_ngrams(docs.select("text", word_array(docs["text"]).alias("words")))
+    split = hashed_ngrams(rows_with(docs, text=docs["text"], words=word_array(docs["text"])))
     counted = window_hashes(split, "single", 3, "triples").select(
-        F.xxhash64(text).alias("text_id"), F.size("words").cast("long").alias("n_words"),
+        "row", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
         .alias("n_dup_lines"),
         repeated_words(F.col("triples")).cast("long").alias("n_repeat_words"),
         F.concat("single", "pairs").alias("grams"))
-    judged = stored(with_mean_weight(counted, weights), "text-scores")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (rows_with(docs, text_id=text_id).join(sized_broadcast(judged), "text_id")
-            .drop("text_id").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+    judged = (counted.withColumn("score", mean_weight("grams", weights)).drop("grams")
+              .withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+    # Spark would push a later filter below all these steps and compute them over and over.
+    return judged.select(F.explode_outer(F.array(F.struct("*"))).alias("judged")).select("judged.*")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -164,8 +164,11 @@ def edit_distance(a, b):
 def test_similar_lines_equal_brute_force(spark, edits):
     rng = random.Random(edits)
     lines = sorted({"".join(rng.choice("ab é") for _ in range(rng.randint(1, 9))) for _ in range(120)})
-    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
-    got = {tuple(sorted((r["a"], r["b"]))) for r in line_dedup.similar_lines(table, edits).collect()}
+    table = spark.createDataFrame(list(enumerate(lines)), "i long, line string").withColumn(
+        "line_id", line_dedup.line_code(F.col("line")))
+    number = {r["line_id"]: r["i"] for r in table.collect()}
+    got = {tuple(sorted((number[r["a"]], number[r["b"]])))
+           for r in line_dedup.similar_lines(table.drop("i"), edits).collect()}
     assert got == {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines))
                    if edit_distance(lines[i], lines[j]) <= edits}
 
@@ -179,6 +182,13 @@ def test_repeated_lines_go_but_the_first_stays(documents):
     assert got == {1: f"first\n{line}", 2: "own text", 3: "", 4: None, 5: "short\nshort"}
 
 
+def test_blank_lines_with_carriage_returns_stay(documents):
+    docs = documents([(1, "one\r\n\r\ntwo\r\n\r\n"), (2, "three\r\n\r\ntwo\r\n\t\r\nfour")])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs)
+           .select("row.doc_id", "text").collect()}
+    assert got == {1: "one\r\n\r\ntwo\r\n\r\n", 2: "three\r\n\r\n\t\r\nfour"}
+
+
 def test_short_lines_of_earlier_documents_go(documents):
     docs = documents([(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."),
                       (3, "All rights reserved!\nthird")])
