@@ -28,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without repeated lines. A document that had nothing else goes."""
     cut = line_dedup.without_repeated_lines(docs)
-    left = cut.filter((F.col("n_removed") == 0) | (F.trim(F.col("text")) != ""))
+    left = cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`")
                          for c in docs.columns])
 
