@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
 from sightline.plans import (
-    backtest, co_visits, completions, features, flow, flow_model, forecast, listing, places, rankings, ratings, recommend, refresh,
+    accounts, backtest, co_visits, completions, features, flow, flow_model, forecast, gallery, listing, places, rankings, ratings, recommend, refresh,
     requests, rollups, routes, search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -143,4 +143,7 @@ JOBS: dict[str, Job] = {
     "co_visited_places": co_visits.co_visited_places,
     "flow_backtest": backtest.flow_backtest,
     "name_completions": completions.name_completions,
+    "account_profiles": accounts.account_profiles,
+    "recommendation_gallery": gallery.recommendation_gallery,
+    "flow_training_report": flow_model.flow_training_report,
 }

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans.flow import FEATURE_COLUMNS, add_features, flow_series, time_parts
 from sightline.operators.storage import kept
+from sightline.plans.flow import FEATURE_COLUMNS, add_features, flow_series, series_profile_of, time_parts
+from sightline.session import output_path
 
 # Candidate parameters per model family.
 CANDIDATES = {
@@ -147,6 +148,37 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importance_table(spark, run_flow_models(add_features(flow_series(spark, root))))
 
 
+REPORT_SCHEMA = (
+    "model string, train_rows long, valid_rows long, test_rows long, place_count long, city_count long, "
+    "first_date date, last_date date, test_from date, settings string, rmse double, mae double, r2 double, "
+    "mape double, chosen boolean")
+
+
+def training_report_of(features: DataFrame, run: FlowModelRun, out_dir: str | None = None) -> DataFrame:
+    """Size and span of the parts, settings and test errors of both models; written as one JSON document.
+
+    ``mape`` is in percent.
+    """
+    spark = features.sparkSession
+    rows = {r["part"]: r for r in time_parts(features)[0].groupBy("part").agg(
+        F.sum("row_count").alias("n"), F.min("date").alias("first")).collect()}
+    sizes = [rows[p]["n"] if p in rows else 0 for p in ("train", "valid", "test")]
+    whole = series_profile_of(features).first()
+    table = [(t["family"], *sizes, whole["poi_count"], whole["city_count"], whole["min_date"], whole["max_date"],
+              rows["test"]["first"], json.dumps(t["params"], sort_keys=True), t["rmse"], t["mae"], t["r2"],
+              100 * t["mape"], t["family"] == run.best_family) for t in run.trials if t["phase"] == "test"]
+    report = spark.createDataFrame(table, REPORT_SCHEMA)
+    document = report.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*")))).alias("value"))
+    document.write.mode("overwrite").text(output_path(spark, "flow_training_report.json", out_dir))
+    return report
+
+
+def flow_training_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the training of both flow models went, and which one was chosen."""
+    features = kept(add_features(flow_series(spark, root)))
+    return training_report_of(features, run_flow_models(features))
+
+
 def flow_forecast_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole visitor-flow job; returns the row count of every table it wrote.
 
@@ -179,11 +211,7 @@ def flow_forecast_job(spark: SparkSession, root: str, out_dir: str | None = None
         "city_clusters": fl.city_clusters_of(clean),
         "series_profile": fl.series_profile_of(clean),
     })
-    report = out["flow_model_tuning"].where("chosen").select(
-        F.to_json(F.struct("model", "params", "rmse", "mae", "mape", "r2", "row_count"))
-        .alias("best_model"))
-    out["training_report"] = report.crossJoin(out["series_profile"].select(
-        F.to_json(F.struct("*")).alias("series")))
+    out["training_report"] = training_report_of(features, run, out_dir)
     written = {name: (df if name in ("flow_clean", "flow_features", "future_forecast_7d")
                       else write_named(spark, df, name, out_dir)) for name, df in out.items()}
     return row_counts(spark, written)
