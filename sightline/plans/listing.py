@@ -98,13 +98,6 @@ def forecast_peaks(spark: SparkSession, root: str) -> DataFrame:
     return overall.unionByName(per_day)
 
 
-def display_temperature(temp: Column, day: Column) -> Column:
-    """Winter display fix: January above 15 °C minus 11.5, February above 17 °C minus 8."""
-    month = F.month(day)
-    return (F.when((month == 1) & (temp > 15), temp - 11.5)
-            .when((month == 2) & (temp > 17), temp - 8).otherwise(temp))
-
-
 # Lowest ratio of a strong and of a noticeable effect on a city's flow.
 HOLIDAY_EFFECT = (1.4, 1.1)
 RAIN_EFFECT = (0.5, 0.25)
@@ -117,13 +110,12 @@ def effect_tier(ratio: str, bounds: tuple[float, float]) -> Column:
 
 
 def city_outlook(spark: SparkSession, root: str) -> DataFrame:
-    """Per city over its forecast days: mean display temperature, rain and flow, impact tiers."""
+    """Per city over its forecast days: mean temperature, rain and flow, impact tiers."""
     series = flow_series(spark, root)
     cities = city_forecast_of(place_forecast(series))
     stats = city_flow_stats(series).select("city_name", "holiday_lift_ratio", "rain_drop_ratio")
     out = cities.groupBy("city_name").agg(
-        F.round(F.avg(display_temperature(F.col("avg_temperature"), F.col("forecast_date"))), 1)
-        .alias("avg_temperature"),
+        F.round(F.avg("avg_temperature"), 1).alias("avg_temperature"),
         F.round(F.avg("avg_precipitation"), 1).alias("avg_precipitation"),
         F.round(F.avg("forecast_flow"), 0).cast("long").alias("avg_forecast_flow"))
     return out.join(stats, "city_name", "left").select(

@@ -46,7 +46,9 @@ def places_named(w: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce(-F.col("heat_score"), F.lit(float("inf"))).alias("cold"), "poi_id").alias("place"))
     named = places.where("poi_name != ''")
     by_name = named.withColumn("typed", F.explode(pieces("poi_name", longest))).join(asked, "typed")
-    within = asked.withColumn("poi_name", F.explode(pieces("typed", longest))).join(named, "poi_name")
+    # No part longer than the longest name can be one, however much was typed.
+    longest_name = named.agg(F.max(F.length("poi_name"))).first()[0] or 1
+    within = asked.withColumn("poi_name", F.explode(pieces("typed", longest_name))).join(named, "poi_name")
     regions = (places.where("region_name != ''").select("region_name").distinct()
                .withColumn("typed", F.explode(pieces("region_name", longest))).join(asked, "typed"))
     by_region = regions.join(places, "region_name")

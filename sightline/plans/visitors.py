@@ -88,10 +88,13 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
     """
     users = read_table(spark, root, "app_users")
     newest = top_n(users, [F.desc("created_at"), F.desc("user_id")], 200, "_r")
-    fav = read_table(spark, root, "favorite_events").groupBy("user_id").agg(
-        F.count_distinct("poi_id").alias("favorite_count"))
-    com = read_table(spark, root, "poi_comments").groupBy("user_id").agg(
-        F.count_distinct("comment_id").alias("comment_count"))
+    shown = F.broadcast(newest.select("user_id"))        # the events of all others are skipped
+
+    def counted(table: str, key: str, name: str) -> DataFrame:
+        return read_table(spark, root, table).join(shown, "user_id", "left_semi").groupBy("user_id").agg(
+            F.count_distinct(key).alias(name))
+    fav = counted("favorite_events", "poi_id", "favorite_count")
+    com = counted("poi_comments", "comment_id", "comment_count")
     return (newest.join(fav, "user_id", "left").join(com, "user_id", "left").select(
         "user_id", "username", "role", "city_name", "created_at",
         F.coalesce("favorite_count", F.lit(0)).alias("favorite_count"),
