@@ -7,6 +7,10 @@ or rejected by a fixed threshold; nothing is sampled.
 
 The weights are a constant of one byte per n-gram class, the same size for every
 corpus, so documents are scored where they are read.
+
+The score needs a corpus of some 10,000 documents or more. In a smaller one the
+trusted documents lack many ordinary words, and good documents without a label
+fall below the threshold.
 """
 
 from __future__ import annotations
