@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.streaming import folds
 from sightline.plans import (
-    accounts, backtest, co_visits, completions, features, flow, flow_model, forecast, gallery, listing, places, rankings, ratings, recommend, refresh,
-    requests, rollups, routes, search, trips, visitors)
+    accounts, anomalies, backtest, co_visits, completions, documents, features, flow, flow_model, forecast, gallery,
+    hit_rate, listing, places, rankings, ratings, recommend, refresh, requests, rollups, routes, search, trips, visitors)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -146,4 +146,8 @@ JOBS: dict[str, Job] = {
     "account_profiles": accounts.account_profiles,
     "recommendation_gallery": gallery.recommendation_gallery,
     "flow_training_report": flow_model.flow_training_report,
+    "flow_anomalies": anomalies.flow_anomalies,
+    "plan_documents": documents.plan_documents,
+    "recommender_hit_rate": hit_rate.recommender_hit_rate,
+    "request_by_algorithm": requests.request_by_algorithm,
 }

@@ -9,7 +9,8 @@ from sightline.operators.storage import kept
 from sightline.operators.topk import top_n_per_group
 from sightline.plans.features import place_features
 from sightline.plans.places import wide_place_table
-from sightline.plans.recommend import LIST_LENGTH, MODES, default_of, hybrid_of
+from sightline.plans.ratings import als_live_recs
+from sightline.plans.recommend import LIST_LENGTH, MODES, best_by_algorithm, default_of, hybrid_of
 from sightline.sources.tables import read_table
 
 
@@ -109,3 +110,25 @@ def request_recommendations(spark: SparkSession, root: str) -> DataFrame:
     lists = kept(hybrid_of(features))
     requests = kept(requests_of(spark, root))
     return answers(requests, places_named(features, requests), lists, default_of(lists, features))
+
+
+def request_by_algorithm(spark: SparkSession, root: str, n: int = LIST_LENGTH) -> DataFrame:
+    """``n`` places for every request by each algorithm alone, so that the page can offer the choice.
+
+    The factor model answers for the plan's owner; content, distance and rules
+    answer for the place that the request names, and give nothing without one.
+    Lists are made once per named place, however many requests name it.
+    """
+    features = kept(place_features(wide_place_table(spark, root)))
+    requests = requests_of(spark, root)
+    named = kept(places_named(features, requests).where("poi_id IS NOT NULL").select(
+        "plan_id", F.col("poi_id").alias("source_poi_id")))
+    lists = best_by_algorithm(features, named.select(F.col("source_poi_id").alias("poi_id")).distinct(), n)
+    by_place = named.join(lists, "source_poi_id").select(
+        "plan_id", "algorithm", "pos", F.col("target_poi_id").alias("poi_id"), "score")
+    owners = requests.select("plan_id").join(
+        read_table(spark, root, "travel_plans").select("plan_id", "user_id"), "plan_id")
+    factors = als_live_recs(spark, root).where(F.col("recommend_rank") <= n)
+    return by_place.unionByName(owners.join(factors, "user_id").select(
+        "plan_id", F.lit("als").alias("algorithm"), F.col("recommend_rank").cast("int").alias("pos"),
+        "poi_id", "score"))

@@ -27,6 +27,7 @@ STOPS_PACKED, STOPS_EASY, STOPS_USUAL = 4, 2, 3
 TAG_LIMIT_SHORT, TAG_LIMIT_LONG = 1, 2
 # Points that each yuan of ticket price costs a place, by budget tier.
 PRICE_BURDEN = {"low": 0.15, "mid": 0.05, "high": 0.0}
+MAX_DAYS = 7          # longer plans get a route for their first week
 NO_TAG = "综合"   # "general"
 # Ways to travel between stops: km an hour, minutes of waiting, fare in yuan and yuan a km.
 TRAVEL = {"步行": (4.5, 0, 0.0, 0.0), "公共交通": (22.0, 10, 2.0, 0.3), "出租车": (32.0, 5, 11.0, 2.5),
@@ -80,7 +81,7 @@ def plan_settings(spark: SparkSession, root: str) -> DataFrame:
 
     def mentions(found: tuple[str, ...]) -> Column:
         return F.exists(F.array(*[F.lit(x) for x in found]), lambda x: liked.contains(x))
-    days = plan_days()
+    days = F.least(plan_days(), F.lit(MAX_DAYS))
     pace = F.when(mentions(PACKED), STOPS_PACKED).when(mentions(EASY), STOPS_EASY).otherwise(STOPS_USUAL)
     return p.select(
         "plan_id", "plan_city", days.alias("days"), first_named(about, "theme_topics").alias("theme"),

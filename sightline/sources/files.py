@@ -73,6 +73,12 @@ def read_json_document(spark: SparkSession, doc: DataFrame, schema: T.StructType
         F.col("r").isNotNull()).select("r.*")
 
 
+def json_documents(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as one JSON document per row, read back with its own types."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A JSON file holding a list of records (whole-file JSON)."""
     return spark.read.option("multiLine", True).schema(schema).json(path)

@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from sightline.plans import requests
+from sightline.plans.features import place_features
+from sightline.plans.places import wide_place_table
+from sightline.plans.recommend import best_by_algorithm, candidate_scopes, score_blocks
+from sightline.plans.requests import request_by_algorithm
 from sightline.sources.files import csv_exported
 
 from conftest import data_root
 
 
+def great_circle(lat1, lon1, lat2, lon2):
+    """Kilometres between two points; 0 where one is unknown."""
+    if any(math.isnan(x) for x in (lat1, lon1, lat2, lon2)):
+        return 0.0
+    a, b, c, d = map(math.radians, (lat1, lon1, lat2, lon2))
+    half = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return 2 * 6371.0 * math.asin(min(1, math.sqrt(half)))
+
+
 def test_every_request_gets_eight_distinct_places(spark):
     root = data_root("sf0.01")
     rows = requests.request_recommendations(spark, root).collect()
@@ -38,3 +54,40 @@ def test_texts_survive_the_csv_export(spark, scratch):
     first = spark.read.format("binaryFile").load(scratch + "/out/*.csv").select(
         F.hex(F.substring("content", 1, 3))).first()[0]
     assert first == "EFBBBF"
+
+
+def test_lists_of_one_algorithm_equal_brute_force(spark):
+    root = data_root("sf0.001")
+    features = place_features(wide_place_table(spark, root))
+    sources = features.select("poi_id").where("poi_id % 3 = 0")
+    got = {}
+    for r in best_by_algorithm(features, sources).orderBy("pos").collect():
+        got.setdefault((r["source_poi_id"], r["algorithm"]), []).append(r["target_poi_id"])
+    asked, offered = (x.toPandas() for x in candidate_scopes(features, sources=sources))
+    want = {}
+    for _, s in asked.iterrows():
+        near = offered[(offered["scope"] == s["scope"]) & (offered["poi_id"] != s["poi_id"])]
+        if near.empty:
+            continue
+        geo, content, rule, quality = (np.round(x[0], 6) for x in score_blocks(s.to_frame().T.infer_objects(), near))
+        km = [great_circle(s["lat"], s["lon"], a, b) for a, b in zip(near["lat"], near["lon"])]
+        for name, score in (("content", 0.82 * content + 0.18 * quality),
+                            ("geo", 0.86 * geo + 0.08 * rule + 0.06 * quality),
+                            ("rule", 0.82 * rule + 0.18 * quality)):
+            best = sorted(zip(-np.round(np.minimum(score, 1) + 1e-12, 6), -quality, np.round(km, 6), near["poi_id"]))
+            want[s["poi_id"], name] = [x[3] for x in best[:8]]
+    assert want and got == want
+
+
+def test_every_algorithm_answers_requests(spark):
+    root = data_root("sf0.01")
+    lists = {}
+    for r in request_by_algorithm(spark, root).collect():
+        lists.setdefault((r["plan_id"], r["algorithm"]), []).append(r)
+    assert {a for _, a in lists} == {"als", "content", "geo", "rule"}
+    named = {r["plan_id"]: r["poi_id"] for r in requests.request_places(spark, root).collect()}
+    for (plan, algorithm), rows in lists.items():
+        rows.sort(key=lambda r: r["pos"])
+        assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 8
+        assert algorithm == "als" or named[plan] not in {r["poi_id"] for r in rows}
+        assert [r["score"] for r in rows] == sorted((r["score"] for r in rows), reverse=True)
