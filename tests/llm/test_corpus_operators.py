@@ -68,6 +68,29 @@ def test_rare_telling_words_count_in_a_large_vocabulary(spark, documents):
     assert {r["doc_id"] for r in good.select("doc_id").collect()} == set(range(2000))
 
 
+def test_good_documents_with_rare_words_pass_in_a_small_corpus(spark, documents):
+    # Made-up texts: every document has words of its own beside common ones; the last are junk.
+    rng = random.Random(3)
+    common = words(rng, 60).split()
+    texts = [" ".join(rng.choices(common, k=100)) + " " + words(rng, 60, "mnopqrstuv") for _ in range(200)]
+    texts += ["$$$ &&& ### %%% " + " ".join(rng.choices(["xx|", "yy|", "zz|"], k=90)) for _ in range(20)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    good = quality.keep_good(documents(enumerate(texts)), labels)
+    assert {r["doc_id"] for r in good.select("doc_id").collect()} == set(range(200))
+
+
+def test_unlabelled_toxic_documents_go(spark, documents):
+    # Made-up texts: the toxic ones differ from the others by three words of a short list.
+    rng = random.Random(4)
+    common, insults = words(rng, 300).split(), words(rng, 8, "wxyz").split()
+    texts = [" ".join(rng.sample(rng.choices(common, k=150) + (
+        rng.sample(insults, 3) if i % 5 == 0 else []), k=150 + 3 * (i % 5 == 0))) for i in range(1000)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(500)],
+                                   "doc_id long, quality int, toxic int")
+    good = quality.keep_good(documents(enumerate(texts)), labels)
+    assert {r["doc_id"] for r in good.select("doc_id").collect()} == {i for i in range(1000) if i % 5}
+
+
 def test_every_trusted_document_counts(spark):
     labels = spark.range(60_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
     assert quality.trusted_ids(labels).count() == 60_000
