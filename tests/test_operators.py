@@ -10,8 +10,10 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from sightline.operators import factors
 from sightline.operators.neighbours import nearest_in_group
 from sightline.operators.quantiles import exact_quantiles
 from sightline.operators.similarity import tag_jaccard_top
@@ -95,3 +97,33 @@ def test_tag_jaccard_top_matches_brute_force(spark):
         want = sorted(cand)[:8]
         mine = sorted(got.get(i, []))
         assert [(t, s) for _, t, _, s in mine] == [(j, s) for _, j, s in want]
+
+
+def test_best_products_match_brute_force(spark, monkeypatch):
+    """Factors made up for the test; blocks so small that askers meet several of them."""
+    monkeypatch.setattr(factors, "ASKED_ROWS", 40)
+    monkeypatch.setattr(factors, "OFFERED_ROWS", 70)
+    monkeypatch.setattr(factors, "STEP", (16, 32))
+    rng = np.random.default_rng(5)
+    asked, offered = rng.normal(size=(90, 4)), rng.normal(size=(300, 4)) * rng.lognormal(size=(300, 1))
+    out = {(i, int(j)) for i in range(0, 90, 2) for j in rng.integers(0, 300, 20)}
+    out |= {(7, j) for j in range(297)}
+    frame = lambda v, base: spark.createDataFrame(
+        [(base + i, x.tolist()) for i, x in enumerate(v)], "id long, features array<float>")
+    left_out = spark.createDataFrame([(i, 1000 + j) for i, j in out], "asker long, offer long")
+    got = {}
+    for r in factors.best_products(frame(asked, 0), frame(offered, 1000), 9, left_out).collect():
+        got.setdefault(r["asker"], {})[r["place"]] = r["offer"] - 1000
+    product = asked.astype(np.float32) @ offered.astype(np.float32).T
+    for i in range(90):
+        want = [int(j) for j in np.argsort(-product[i]) if (i, int(j)) not in out][:9]
+        assert [got[i][k + 1] for k in range(len(want))] == want and len(got[i]) == len(want)
+
+
+def test_later_blocks_return_only_what_reaches_the_bar():
+    """Vectors made up for the test: a block of short ones has nothing to add."""
+    frame = lambda v: pd.DataFrame({"id": np.arange(len(v)), "features": list(v), "length": np.abs(v[:, 0])})
+    asked = frame(np.ones((50, 1))).assign(bar=2.0, left_out=[[]] * 50)
+    offered = frame(np.linspace(0, 2.1, 400)[:, None])
+    found = factors._best_of_blocks(60)(asked, offered)
+    assert len(found) == 50 * (np.linspace(0, 2.1, 400) >= 2).sum()
