@@ -35,6 +35,7 @@ TRAVEL = {"步行": (4.5, 0, 0.0, 0.0), "公共交通": (22.0, 10, 2.0, 0.3), "
 PATIENCE = 45                       # minutes that a cheap leg may take
 DAY_BEGINS, DAY_ENDS = 9, 20        # hours between which the stops of a day are spread
 WISH = ["plan_city", "theme", "preference", "budget_level"]
+ROWS_A_TASK = 250_000  # places, counted once per wish, that a task ranks on average
 
 
 def plan_city(plans: DataFrame, city_dim: DataFrame) -> DataFrame:
@@ -91,24 +92,49 @@ def plan_settings(spark: SparkSession, root: str) -> DataFrame:
         "ticket_limit", F.col("ticket_cap_per_day") * F.col("days"))
 
 
+def in_parts(wishes: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with ``part``, dealt to tasks by city and part.
+
+    A city's wishes times its places can be many rows. Its wishes are split into
+    parts that meet all its places, so that these rows are made and ranked in one
+    task each and are neither shuffled nor spilled.
+    """
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("plan_city").agg(F.count(F.lit(1)).alias(name))
+    pairs = F.col("wishes") * F.col("places")
+    cities = kept(count(wishes, "wishes").join(count(places, "places"), "plan_city").select(
+        "plan_city", pairs.alias("pairs"), F.ceil(pairs / ROWS_A_TASK).alias("parts")))
+    total = cities.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(wishes.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_A_TASK))
+    cities = sized_broadcast(cities.drop("pairs"))
+    split = wishes.join(cities, "plan_city").withColumn("part", F.pmod(F.xxhash64(*WISH), F.col("parts")))
+    every = places.join(cities, "plan_city").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return tuple(x.drop("parts").repartition(tasks, "plan_city", "part") for x in (split, every))
+
+
 def scored_places(spark: SparkSession, root: str, wishes: DataFrame) -> DataFrame:
-    """Every wish with the places of its city: quality, fit to both topics, ticket burden."""
+    """Every wish with the places of its city: quality, fit to both topics, ticket burden.
+
+    The rows of a wish share a task and its ``part``.
+    """
     features = kept(place_features(wide_place_table(spark, root)).where(
         has_coordinates("latitude", "longitude") & (F.trim("poi_name") != "")))
     fits = topic_fit_of(features, read_table(spark, root, "theme_words")).groupBy("poi_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "topic"), "fit"))).alias("fits"))
-    places = features.join(fits, "poi_id", "left").select(
+    places = kept(features.join(fits, "poi_id", "left").select(
         F.trim("city_name").alias("plan_city"), "poi_id", F.trim("poi_name").alias("poi_name"),
         F.greatest(F.coalesce("price", F.lit(0.0)), F.lit(0.0)).alias("price"), "longitude", "latitude",
         F.coalesce(F.try_element_at("tags", F.lit(1)), F.lit(NO_TAG)).alias("main_tag"),
-        "composite_score", "fits")
+        "composite_score", "fits"))
 
     def fit(kind: str) -> Column:
         return F.coalesce(F.try_element_at("fits", F.concat(F.lit(f"{kind}:"), kind)), F.lit(0))
     burden = F.coalesce(*[F.when(F.col("budget_level") == k, v) for k, v in PRICE_BURDEN.items()])
     score = F.col("composite_score") + fit("theme") + fit("preference") - burden * F.col("price")
-    return wishes.join(places, "plan_city").select(
-        *WISH, "poi_id", "poi_name", "main_tag", "price", "longitude", "latitude", score.alias("score"))
+    wishes, places = in_parts(wishes, places)
+    return wishes.join(places, ["plan_city", "part"]).select(
+        *WISH, "part", "poi_id", "poi_name", "main_tag", "price", "longitude", "latitude", score.alias("score"))
 
 
 def short_lists(scored: DataFrame) -> DataFrame:
@@ -120,10 +146,11 @@ def short_lists(scored: DataFrame) -> DataFrame:
     fill the tag's limit or are out of reach whenever it is out of reach itself.
     """
     best_first = [F.desc("score"), F.asc("poi_id")]
-    named = Window.partitionBy(*WISH, "poi_name").orderBy(*best_first)
+    wish = [*WISH, "part"]
+    named = Window.partitionBy(*wish, "poi_name").orderBy(*best_first)
     left = scored.withColumn("n", F.row_number().over(named)).where("n = 1").withColumn("layer", F.lit(0))
     for layer in range(1, TAG_LIMIT_LONG + 1):
-        better = Window.partitionBy(*WISH, "main_tag", "layer").orderBy(*best_first).rowsBetween(
+        better = Window.partitionBy(*wish, "main_tag", "layer").orderBy(*best_first).rowsBetween(
             Window.unboundedPreceding, -1)
         cheapest = F.min("price").over(better)
         left = left.withColumn("layer", F.when(
@@ -131,7 +158,8 @@ def short_lists(scored: DataFrame) -> DataFrame:
             .otherwise(F.col("layer")))
     stop = F.struct((-F.col("score")).alias("minus_score"), "poi_id", "poi_name", "main_tag", "price",
                     "longitude", "latitude")
-    return left.where("layer > 0").groupBy(*WISH).agg(F.sort_array(F.collect_list(stop)).alias("choice"))
+    return left.where("layer > 0").groupBy(*wish).agg(
+        F.sort_array(F.collect_list(stop)).alias("choice")).drop("part")
 
 
 def chosen_stops(choice: Column) -> Column:

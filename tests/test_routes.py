@@ -35,6 +35,19 @@ def test_short_lists_choose_the_same_stops_as_all_places(spark):
         assert plan["ids"] == want
 
 
+def test_wishes_of_one_city_are_ranked_in_several_tasks(spark, monkeypatch):
+    """Wishes and places made up for the test."""
+    monkeypatch.setattr(routes, "ROWS_A_TASK", 200)
+    wishes = spark.createDataFrame([("A", f"t{i}", "", "low") for i in range(40)] + [("B", "", "", "mid")], routes.WISH)
+    places = spark.createDataFrame([("A", i) for i in range(50)] + [("B", 50), ("C", 51)], ["plan_city", "poi_id"])
+    split, every = routes.in_parts(wishes, places)
+    rows = split.join(every, ["plan_city", "part"]).select(
+        *routes.WISH, "poi_id", F.spark_partition_id().alias("task")).collect()
+    assert len({(r["theme"], r["poi_id"]) for r in rows}) == len(rows) == 40 * 50 + 1
+    assert len({(r["plan_city"], r["theme"], r["task"]) for r in rows}) == 41      # a wish stays whole
+    assert len({r["task"] for r in rows if r["plan_city"] == "A"}) > 2
+
+
 def test_each_stop_is_the_nearest_left(spark):
     # Invented points on a line, visited from the first one.
     df = spark.createDataFrame([
