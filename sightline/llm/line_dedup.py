@@ -5,11 +5,13 @@ on, when at most ``EDITS`` character edits separate them.
 A line is cut into ``EDITS`` + 1 segments. A line within the edit limit must
 contain one of the segments unchanged, near the same place, so an index of
 segments finds every candidate, and the bounded edit distance confirms it.
+Where many lines share a segment, as variants of one template do, they are
+compared in blocks of bounded size instead of as a row per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.components import components
@@ -19,6 +21,9 @@ from sightline.operators.joins import sized_broadcast
 EDITS = 2
 MIN_CHARS = 40     # in shorter lines an edit may change the meaning; only equal ones are repeats
 
+FEW = 8            # lines with a segment in common that are still paired row by row
+BLOCK_CHARS = 1 << 18
+
 
 def _segment(length: int | Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and size of segment ``i``: the later ones take the remainder."""
@@ -59,6 +64,27 @@ def probe_keys(line: Column, n: Column, edits: int = EDITS) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def crowd_links(crowds: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Pairs (a, b) within ``edits`` among the lines (key, line_id, line) of each ``key``.
+
+    Every two blocks of a key's lines meet in one row, so memory is bounded,
+    the comparisons of a key are spread over tasks, and only links become rows.
+    """
+    parts = F.ceil(F.sum(F.length("line") + 16) / BLOCK_CHARS).cast("int")
+    rows = crowds.join(crowds.groupBy("key").agg(parts.alias("parts")), "key").withColumn(
+        "own", F.pmod(F.xxhash64("line_id"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cells = rows.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list(F.struct("own", "line_id", "line")).alias("lines"))
+
+    def partners(x: Column) -> Column:
+        alike = F.filter("lines", lambda y: (x.line_id < y.line_id) & (
+            (F.col("i") == F.col("j")) | (x.own != y.own)) & (F.levenshtein(x.line, y.line, edits) >= 0))
+        return F.transform(alike, lambda y: F.struct(x.line_id.alias("a"), y.line_id.alias("b")))
+    return cells.select(F.explode(F.flatten(F.transform("lines", partners))).alias("pair")).select(
+        "pair.a", "pair.b").distinct()
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs (a, b) of different ``line_id`` whose ``line`` texts are within ``edits``.
 
@@ -68,15 +94,27 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     keyed = lambda keys, side: measured.select(
         F.col("line_id").alias(side),
         F.explode_outer(keys(F.col("line"), F.col("n"), edits)).alias("key"))
-    pairs = stored(keyed(segment_keys, "a").join(keyed(probe_keys, "b"), "key")
-                   .filter("a != b").select("a", "b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    # A key of many lines keeps one row without a line: whatever meets it joins the key's crowd.
+    # Its own lines do too, as each line looks for its own segments.
+    same = Window.partitionBy("key")
+    crowded = F.col("size") > FEW
+    index = keyed(segment_keys, "a").select(
+        "a", "key", F.count("a").over(same).alias("size"), F.min("a").over(same).alias("first")).filter(
+        ~crowded | (F.col("a") == F.col("first"))).select(
+        "key", F.when(~crowded, F.col("a")).alias("a"), F.when(crowded, F.col("key")).alias("crowd"))
+    found = stored(index.join(keyed(probe_keys, "b"), "key").filter("a IS NULL OR a != b")
+                   .select("a", "b", "crowd").distinct(), "line-pairs")
+    wanted = found.select(F.explode(F.array("a", "b")).alias("line_id")).filter(
+        "line_id IS NOT NULL").distinct()
     texts = stored(lines.join(sized_broadcast(wanted), "line_id", "left_semi")
                    .select("line_id", "line"), "line-texts")
     left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
     distance = F.levenshtein("line_a", "line_b", edits)
-    return pairs.join(left, "a").join(right, "b").filter(distance >= 0).select("a", "b")
+    pairs = found.filter("crowd IS NULL").select("a", "b")
+    crowds = found.filter("crowd IS NOT NULL").select(F.col("crowd").alias("key"), F.col("b").alias("line_id"))
+    return pairs.join(left, "a").join(right, "b").filter(distance >= 0).select("a", "b").unionByName(
+        crowd_links(crowds.join(texts, "line_id"), edits))
 
 
 def repeated_line_places(docs: DataFrame, edits: int = EDITS,

@@ -193,6 +193,26 @@ def test_similar_lines_equal_brute_force(spark, edits):
                    if edit_distance(lines[i], lines[j]) <= edits}
 
 
+def test_variants_of_one_template_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 1000)
+    rng = random.Random(3)
+    start = words(rng, 12)
+    lines = sorted({f"{start} {rng.randint(100, 99999)} {words(rng, 1, 'ab')}" for _ in range(60)})
+    pairs, made = [], line_dedup.stored
+
+    def noted(df, purpose):
+        table = made(df, purpose)
+        if purpose == "line-pairs":
+            pairs.append(table.count())
+        return table
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {tuple(sorted((r["a"], r["b"]))) for r in line_dedup.similar_lines(table).collect()}
+    assert got == {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines))
+                   if edit_distance(lines[i], lines[j]) <= 2}
+    assert pairs[0] < 10 * len(lines)
+
+
 def test_repeated_lines_go_but_the_first_stays(documents):
     line = "a notice that many pages carry at their very end, word for word"
     docs = documents([(1, f"first\n{line}"), (2, f"{line[:-1]}\nown text"), (3, line), (4, None),
