@@ -10,7 +10,8 @@ Groups of copies are never expanded into all pairs. Equal sets form one class.
 In each bucket every member is compared with one centre only. Members linked
 with the centre are linked with each other through it. For the others the
 triangle inequality of the Jaccard distance limits who their partners can be;
-these are compared in blocks of bounded size, so no link is lost.
+these are compared in blocks of bounded size, so no link is lost and no row
+is made per pair.
 """
 
 from __future__ import annotations
@@ -193,7 +194,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between the ``open`` rows of a block and its other rows.
 
-    One link to each component is enough, so a block returns few rows.
+    A link joins two components, and later rows see them as one. So a block
+    returns fewer links than it has rows, however many of them are alike.
     """
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     size = np.array([len(s) for s in sets])
@@ -210,45 +212,75 @@ def block_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         common = np.bincount(owner[at], minlength=len(sets))
         alike = np.flatnonzero((100 * common >= percent * (size + size[i] - common))
                                & (comps != comps[i]))
-        links += [(ids[i], ids[k]) for k in alike[np.unique(comps[alike], return_index=True)[1]]]
+        if len(alike):
+            joined, where = np.unique(comps[alike], return_index=True)
+            links += [(ids[i], ids[k]) for k in alike[where]]
+            comps = np.where(np.isin(comps, joined), comps[i], comps)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def family_links(checked: DataFrame, grouped: DataFrame, sets: DataFrame,
-                 percent: int) -> DataFrame:
-    """Links of documents that are related to a centre ``b`` but in another component.
+def group_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Links of the ``open`` rows of each ``group`` to other rows of it that are in another component.
 
-    Each of them (an open row) meets all documents related to the same centre,
-    in blocks of at most about ``BLOCK_BYTES``.
+    ``rows`` hold (group, id, component, open, shingles). A group is compared in
+    blocks of at most about ``BLOCK_BYTES``, never as a row per pair.
     """
-    label = lambda side: grouped.select(F.col("id").alias(side),
-                                        F.col("component").alias(f"component_{side}"))
-    family = (checked.filter("related").join(label("a"), "a", "left").join(label("b"), "b", "left")
-              .select(F.col("b").alias("centre"), F.col("a").alias("id"),
-                      F.coalesce("component_a", "a").alias("component"),
-                      F.coalesce("component_b", "b").alias("component_b"))
-              .withColumn("open", F.col("component") != F.col("component_b"))
-              .join(sets, "id"))
-    family = stored(family, "families")
     weight = F.length("shingles") + 64
     blocks = lambda size: F.ceil(F.coalesce(size, F.lit(0)) / BLOCK_BYTES).cast("int")
-    sizes = family.groupBy("centre").agg(
+    sizes = rows.groupBy("group").agg(
         blocks(F.sum(F.when(F.col("open"), weight))).alias("open_blocks"),
         blocks(F.sum(weight)).alias("all_blocks")).filter("open_blocks > 0")
-    rows = family.join(sizes, "centre")
+    rows = rows.join(sizes, "group")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    columns = ("centre", "id", "component", "shingles")
+    columns = ("group", "id", "component", "shingles")
     opened = rows.filter("open").select(
         *columns, F.lit(True).alias("open"), own("open_blocks").alias("i"), every("all_blocks")
         .alias("j"))
     others = rows.select(
         *columns, F.lit(False).alias("open"), every("open_blocks").alias("i"), own("all_blocks")
         .alias("j"))
-    return opened.unionByName(others).groupBy("centre", "i", "j").applyInPandas(
+    return opened.unionByName(others).groupBy("group", "i", "j").applyInPandas(
         lambda group: block_links(group, percent), "a long, b long")
 
 
+def family_links(checked: DataFrame, grouped: DataFrame, sets: DataFrame,
+                 percent: int) -> DataFrame:
+    """Links of documents that are related to a centre ``b`` but in another component.
+
+    Each of them (an open row) meets all documents related to the same centre.
+    """
+    label = lambda side: grouped.select(F.col("id").alias(side),
+                                        F.col("component").alias(f"component_{side}"))
+    family = (checked.filter("related").join(label("a"), "a", "left").join(label("b"), "b", "left")
+              .select(F.col("b").alias("group"), F.col("a").alias("id"),
+                      F.coalesce("component_a", "a").alias("component"),
+                      F.coalesce("component_b", "b").alias("component_b"))
+              .withColumn("open", F.col("component") != F.col("component_b"))
+              .join(sets, "id"))
+    return group_links(stored(family, "families"), percent)
+
+
+def stranger_links(docs: DataFrame, members: DataFrame, checked: DataFrame, grouped: DataFrame,
+                   width: int, percent: int) -> DataFrame | None:
+    """Links of bucket members that are unrelated to the bucket's centre; None without such members.
+
+    Each of them (an open row) meets all members of the bucket that are not
+    alike to the centre: those that are can't be alike to it.
+    """
+    verdicts = checked.select(F.col("a").alias("id"), F.col("b").alias("centre"), "alike", "related")
+    rest = members.join(verdicts, ["id", "centre"], "left").filter("NOT coalesce(alike, false)").select(
+        F.col("key").alias("group"), "id", (~F.coalesce("related", F.lit(False))).alias("open"))
+    several = rest.groupBy("group").agg(F.max("open").alias("any"), F.count("id").alias("n")).filter(
+        "any AND n > 1").select("group")
+    rest = stored(rest.join(several, "group"), "strangers")
+    if rest.isEmpty():
+        return None
+    rows = rest.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")).join(
+        full_sets(docs, rest, width), "id")
+    return group_links(stored(rows, "strangers"), percent)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -268,28 +300,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = PERCENT) ->
     centres = rows.groupBy("key").agg(F.min("id").alias("centre"), F.count("id").alias("n"))
     members = stored(rows.join(centres.filter("n > 1").drop("n"), "key").filter("id != centre"),
                      "bucket-members")
-    related = 2 * percent - 100
-
     pairs = members.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    pairs = stored(promising(pairs, classes, related), "candidates")
+    pairs = stored(promising(pairs, classes, 2 * percent - 100), "candidates")
     sets = stored(full_sets(docs, ends(pairs), width), "shingle-sets")
     checked = stored(confirmed(pairs, sets, percent), "checked")
     links = checked.filter("alike").select("a", "b")
     grouped = components(links)
     links = links.unionByName(family_links(checked, grouped, sets, percent))
 
-    # Members unrelated to their bucket's centre may still be alike to others that it left over.
-    rest = members.join(checked.select(F.col("a").alias("id"), F.col("b").alias("centre"), "alike",
-                                       "related"), ["id", "centre"], "left")
-    rest = rest.filter("NOT coalesce(alike, false)")
-    strangers = rest.filter("NOT coalesce(related, false)").select("key", F.col("id").alias("a"))
-    more = strangers.join(rest.select("key", F.col("id").alias("b")), "key").filter("a != b")
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(promising(more, classes, percent), "candidates")
-    if not more.isEmpty():
-        links = links.unionByName(confirmed(
-            more, stored(full_sets(docs, ends(more), width), "shingle-sets"), percent)
-            .filter("alike").select("a", "b"))
+    more = stranger_links(docs, members, checked, grouped, width, percent)
+    if more is not None:
+        links = links.unionByName(more)
 
     final = classes.select("set_a", "set_b", "id").join(components(links), "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component"))

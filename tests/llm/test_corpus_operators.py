@@ -12,6 +12,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,27 @@ def test_near_duplicates_equal_brute_force(documents, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_a_block_of_alike_documents_needs_no_link_per_pair():
+    shared = np.arange(100, dtype=np.uint64)
+    sets = [np.append(shared, np.uint64(1000 + i)).tobytes() for i in range(40)]
+    block = pd.DataFrame({"id": range(40), "component": range(40), "open": True, "shingles": sets})
+    links = near_dup.block_links(block, 80)
+    assert len(links) == 39
+    assert set(links["a"]) | set(links["b"]) == set(range(40))
+
+
+def test_documents_unlike_their_bucket_centre_are_compared_without_a_row_per_pair(spark, documents):
+    rng = random.Random(5)
+    text = words(rng, 60)
+    docs = documents([(0, words(rng, 60)), *((i, f"{text} {words(rng, 2)}") for i in range(1, 41))])
+    members = spark.createDataFrame([(7, i, 0) for i in range(1, 41)], "key long, id long, centre long")
+    checked = spark.createDataFrame([], "a long, b long, alike boolean, related boolean")
+    grouped = spark.createDataFrame([], "id long, component long")
+    links = near_dup.stranger_links(docs, members, checked, grouped, 2, 80)
+    assert links.count() == 39
+    assert {r["component"] for r in components.components(links).collect()} == {1}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
