@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from sightline.plans import flow
+import pytest
+
+from sightline.plans import flow, forecast
 from sightline.sources.tables import SCHEMAS
 
+from conftest import data_root
+
 
 def test_repeats_go_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(flow, "ROWS_A_TASK", 100)
@@ -15,3 +19,10 @@ def test_repeats_go_in_tasks_of_bounded_size(spark, monkeypatch):
     sizes = clean.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert sum(sizes) == len(set(rows)) - 1 and rejected.count() == 1
     assert len(sizes) >= len(rows) / 100 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("query", [forecast.city_forecast])
+def test_forecasts_clean_the_feed_once(spark, query):
+    """Steps that share the series read its stored rows, not the raw feed again."""
+    files = query(spark, data_root("sf0.001")).inputFiles()
+    assert files and not [f for f in files if "flow_daily" in f]
