@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.clean import half_up
-from sightline.operators.storage import kept
+from sightline.operators.joins import sized_broadcast
+from sightline.operators.storage import packed
 from sightline.plans.flow import TIE_BREAK, flow_series
 from sightline.plans.forecast import STATE, flow_factor, holiday_flag
 
@@ -36,17 +37,19 @@ def weather_before(series: DataFrame) -> DataFrame:
 
 def backtest_of(series: DataFrame) -> DataFrame:
     """Errors per cutoff (the day before a tested week) and city."""
+    series = packed(series)
     last_day = series.agg(F.max("date").alias("last_day"))        # one row
-    dated = kept(series.crossJoin(F.broadcast(last_day)).withColumn(
-        "week", (-F.floor(F.datediff("last_day", "date") / WEEK)).cast("int")))
-    days = dated.groupBy("poi_id", "date", "week", "last_day").agg(
+    dated = series.crossJoin(F.broadcast(last_day)).withColumn(
+        "week", (-F.floor(F.datediff("last_day", "date") / WEEK)).cast("int"))
+    # Dealt by place once, for its days and for the window over them.
+    days = dated.repartition("poi_id").groupBy("poi_id", "date", "week", "last_day").agg(
         F.max("flow").alias("actual"),
         F.max_by(F.struct(*STATE), F.struct("flow", *TIE_BREAK)).alias("state"))
     before = Window.partitionBy("poi_id").orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
     known = days.withColumn("state", F.max_by("state", "date").over(before)).where("state IS NOT NULL").select(
         "week", "date", "actual", "state.*", F.weekday("date").alias("weekday"),
         F.date_add("last_day", WEEK * (F.col("week") - 1)).alias("cutoff"))
-    rows = known.join(weather_before(dated), ["city_name", "weekday", "week"], "left")
+    rows = known.join(sized_broadcast(packed(weather_before(dated))), ["city_name", "weekday", "week"], "left")
     factor = flow_factor(holiday_flag("date"), F.col("weekday"), F.coalesce("w_precip", "precipitation"),
                          F.coalesce("w_temp", "temperature"))
     error = F.greatest(F.lit(0.0), F.col("flow") * factor) - F.col("actual")
