@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.scores import composite_score
 from sightline.operators.topk import rank_all, top_n, top_n_per_group
-from sightline.plans.flow import city_flow_stats, flow_series
+from sightline.plans.flow import city_flow_stats, flow_series, stored_series
 from sightline.plans.forecast import city_forecast_of, place_forecast
 from sightline.plans.places import wide_place_table
 
@@ -111,7 +111,7 @@ def effect_tier(ratio: str, bounds: tuple[float, float]) -> Column:
 
 def city_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Per city over its forecast days: mean temperature, rain and flow, impact tiers."""
-    series = flow_series(spark, root)
+    series = stored_series(spark, root)
     cities = city_forecast_of(place_forecast(series))
     stats = city_flow_stats(series).select("city_name", "holiday_lift_ratio", "rain_drop_ratio")
     out = cities.groupBy("city_name").agg(

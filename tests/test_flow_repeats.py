@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sightline.plans import backtest, flow, forecast
+from sightline.plans import backtest, flow, forecast, listing
 from sightline.sources.tables import SCHEMAS
 
 from conftest import data_root
@@ -21,7 +21,7 @@ def test_repeats_go_in_tasks_of_bounded_size(spark, monkeypatch):
     assert len(sizes) >= len(rows) / 100 and max(sizes) < 200
 
 
-@pytest.mark.parametrize("query", [forecast.city_forecast, backtest.flow_backtest, forecast.refine_city_forecast])
+@pytest.mark.parametrize("query", [forecast.city_forecast, backtest.flow_backtest, forecast.refine_city_forecast, listing.city_outlook])
 def test_forecasts_clean_the_feed_once(spark, query):
     """Steps that share the series read its stored rows, not the raw feed again."""
     files = query(spark, data_root("sf0.001")).inputFiles()
