@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.scores import composite_score
 from sightline.operators.topk import rank_all, top_n, top_n_per_group
-from sightline.plans.flow import city_flow_stats, flow_series, stored_series
+from sightline.plans.flow import city_flow_stats, stored_series
 from sightline.plans.forecast import city_forecast_of, place_forecast
 from sightline.plans.places import wide_place_table
 
@@ -87,7 +87,7 @@ def scatter_top80(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_peaks(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest place-day forecasts overall and each city-day's largest twelve."""
-    rows = place_forecast(flow_series(spark, root))
+    rows = place_forecast(stored_series(spark, root))
     overall = top_n(rows, [F.desc("forecast_flow"), F.asc("poi_id"), F.asc("forecast_date")],
                     10, "peak_rank").select(F.lit("overall").alias("scope"), "peak_rank", "poi_id",
                                             "poi_name", "city_name", "forecast_date", "forecast_flow")
@@ -152,7 +152,7 @@ def place_visit_advice(spark: SparkSession, root: str) -> DataFrame:
 
     Rain is the heaviest of the coming week at the place.
     """
-    rain = place_forecast(flow_series(spark, root)).groupBy("poi_id").agg(
+    rain = place_forecast(stored_series(spark, root)).groupBy("poi_id").agg(
         F.max("precipitation").alias("max_forecast_rain"))
     places = wide_place_table(spark, root).select(
         "poi_id", "city_name", "heat_score", "is_kid", "is_night_tour", "is_free",
