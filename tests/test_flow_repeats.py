@@ -21,7 +21,9 @@ def test_repeats_go_in_tasks_of_bounded_size(spark, monkeypatch):
     assert len(sizes) >= len(rows) / 100 and max(sizes) < 200
 
 
-@pytest.mark.parametrize("query", [forecast.city_forecast, backtest.flow_backtest, forecast.refine_city_forecast, listing.city_outlook, listing.place_visit_advice])
+@pytest.mark.parametrize("query", [
+    forecast.city_forecast, forecast.refine_city_forecast, backtest.flow_backtest, listing.city_outlook,
+    listing.place_visit_advice])
 def test_forecasts_clean_the_feed_once(spark, query):
     """Steps that share the series read its stored rows, not the raw feed again."""
     files = query(spark, data_root("sf0.001")).inputFiles()
